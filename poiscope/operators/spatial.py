@@ -81,19 +81,27 @@ def weighted_positions(df: DataFrame, lat: str = "lat", lon: str = "lon", weight
               .groupBy(lat, lon).agg(F.count(F.lit(1)).alias(weight)))
 
 
+def weighted_nearby_sums(positions: DataFrame, weighted: DataFrame, radius_km: float, *,
+                         lat: str = "lat", lon: str = "lon", weight: str = "_w", sum_col: str = "n") -> DataFrame:
+    """For each row of ``positions`` (distinct points), the sum of ``weight``
+    over ``weighted`` points closer than ``radius_km``.  Positions with no
+    neighbour are absent."""
+    pos = positions.select(F.col(lat).alias("_alat"), F.col(lon).alias("_alon"))
+    w = weighted.select(F.col(lat).alias("_olat"), F.col(lon).alias("_olon"), F.col(weight).alias("_ow"))
+    pairs = radius_join(pos, w, radius_km, left_lat="_alat", left_lon="_alon",
+                        right_lat="_olat", right_lon="_olon", explode="left")
+    return (pairs.groupBy("_alat", "_alon").agg(F.sum("_ow").alias(sum_col))
+                 .select(F.col("_alat").alias(lat), F.col("_alon").alias(lon), sum_col))
+
+
 def nearby_counts(anchors: DataFrame, others: DataFrame, radius_km: float, *,
                   lat: str = "lat", lon: str = "lon", count_col: str = "n") -> DataFrame:
     """For each distinct valid anchor position, how many rows of ``others`` lie
     closer than ``radius_km``; every row counts, repeats and co-located rows
     included.  Positions with no neighbour are absent (see ``count_nearby``)."""
-    pos = (anchors.filter(valid_position(lat, lon)).select(lat, lon).distinct()
-           .select(F.col(lat).alias("_alat"), F.col(lon).alias("_alon")))
-    w = weighted_positions(others, lat, lon).select(
-        F.col(lat).alias("_olat"), F.col(lon).alias("_olon"), "_w")
-    pairs = radius_join(pos, w, radius_km, left_lat="_alat", left_lon="_alon",
-                        right_lat="_olat", right_lon="_olon", explode="left")
-    return (pairs.groupBy("_alat", "_alon").agg(F.sum("_w").alias(count_col))
-                 .select(F.col("_alat").alias(lat), F.col("_alon").alias(lon), count_col))
+    pos = anchors.filter(valid_position(lat, lon)).select(lat, lon).distinct()
+    return weighted_nearby_sums(pos, weighted_positions(others, lat, lon), radius_km,
+                                lat=lat, lon=lon, weight="_w", sum_col=count_col)
 
 
 def count_nearby(anchors: DataFrame, others: DataFrame, radius_km: float, *,
