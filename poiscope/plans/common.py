@@ -19,8 +19,10 @@ def regional_group(spark: SparkSession, root: str, group_name: str) -> DataFrame
 
 
 # SQL fragments (DuckDB dialect) used by the reference queries of the analyses.
+# NaN is tested through its text form: DuckDB may fold isnan() to false from
+# Parquet column statistics, which do not record NaN.
 SQL_IN_REGION = ("lat > 49 AND lat < 49.5 AND lon > -123.5 AND lon < -122 "
-                 "AND NOT isnan(lat) AND NOT isnan(lon)")
+                 "AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan')")
 
 
 def sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:

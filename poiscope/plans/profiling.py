@@ -14,11 +14,17 @@ from poiscope.schema import AMENITY_COLUMNS
 from poiscope.sources.writers import write_parquet
 
 
+def latest_order() -> list[F.Column]:
+    """Ordering of a node's versions; the greatest is the current one."""
+    return [*nulls_first(F.col("timestamp")), F.col("amenity"), *nulls_first(F.col("name")),
+            *nulls_first(F.col("lat")), *nulls_first(F.col("lon")), *nulls_first(F.col("tags"))]
+
+
 def latest_versions(df: DataFrame) -> DataFrame:
     """One row per node_id: the latest edit (a NULL time loses to any time),
-    ties broken by the greatest category, name (NULL lowest), lat and lon."""
-    order = [*nulls_first(F.col("timestamp")), F.col("amenity"), *nulls_first(F.col("name")),
-             *nulls_first(F.col("lat")), *nulls_first(F.col("lon"))]
+    ties broken by the greatest category, name (NULL lowest), lat and lon, and
+    finally by the greatest tag list so the choice is always deterministic."""
+    order = latest_order()
     return survivor(df, ["node_id"], order, AMENITY_COLUMNS, keep="max")
 
 
@@ -78,7 +84,8 @@ def tag_key_counts(spark: SparkSession, root: str) -> DataFrame:
 LATEST_AMENITY_VERSIONS_SQL = """
 SELECT node_id, lat, lon, timestamp, amenity, name, tags FROM (
   SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY timestamp DESC NULLS LAST,
-         amenity DESC, name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) AS rn
+         amenity DESC, name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST,
+         tags DESC NULLS LAST) AS rn
   FROM amenities) WHERE rn = 1
 """
 
@@ -86,7 +93,7 @@ DEDUPE_BY_COORDINATES_SQL = """
 SELECT node_id, lat, lon, timestamp, amenity, name FROM (
   SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY timestamp ASC NULLS LAST,
          node_id, amenity, name ASC NULLS LAST) AS rn
-  FROM amenities WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon))
+  FROM amenities WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan'))
 WHERE rn = 1
 """
 
@@ -94,7 +101,7 @@ QUARANTINE_BAD_AMENITIES_SQL = """
 SELECT node_id, lat, lon, timestamp, amenity, reason FROM (
   SELECT *, CASE
     WHEN lat IS NULL OR lon IS NULL THEN 'null_position'
-    WHEN isnan(lat) OR isnan(lon) THEN 'nan_position'
+    WHEN lower(CAST(lat AS VARCHAR)) = 'nan' OR lower(CAST(lon AS VARCHAR)) = 'nan' THEN 'nan_position'
     WHEN lat < -90 OR lat > 90 OR lon < -180 OR lon > 180 THEN 'out_of_range'
     WHEN timestamp IS NULL THEN 'null_timestamp'
     WHEN tags IS NULL THEN 'null_tags' END AS reason

@@ -30,8 +30,10 @@ def probe_place_matches(probes: DataFrame, places: DataFrame,
 def first_probe_per_position(pairs: DataFrame) -> DataFrame:
     """Collapse matches by place position, keeping the pair with the least
     probe_id, then node_id, then earliest time: a place keeps its distance to
-    the first matching probe, not the nearest."""
-    order = [F.col("probe_id"), F.col("node_id"), *nulls_last(F.col("timestamp"))]
+    the first matching probe, not the nearest.  Category and name break any
+    remaining tie so the choice is deterministic."""
+    order = [F.col("probe_id"), F.col("node_id"), *nulls_last(F.col("timestamp")),
+             F.col("amenity"), *nulls_last(F.col("name"))]
     return survivor(pairs, ["lat", "lon"], order, [*_PLACE_COLUMNS, "probe_id", "dist"], keep="min")
 
 
@@ -100,7 +102,8 @@ PLACES_NEAR_PROBES_SQL = f"""
 WITH {_ENT}
 SELECT node_id, lat, lon, timestamp, amenity, name, probe_id, dist FROM (
   SELECT *, row_number() OVER (PARTITION BY lat, lon
-                               ORDER BY probe_id, node_id, timestamp NULLS LAST) AS rn
+                               ORDER BY probe_id, node_id, timestamp NULLS LAST,
+                                        amenity, name NULLS LAST) AS rn
   FROM pairs) WHERE rn = 1
 """
 
@@ -113,7 +116,7 @@ GROUP BY p.probe_id
 
 NEAR_DUPLICATE_PLACES_SQL = f"""
 WITH r AS (SELECT DISTINCT node_id, amenity, lower(name) AS nk, lat, lon FROM amenities
-           WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+           WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan')
              AND name IS NOT NULL AND name <> '')
 SELECT a.node_id AS node_id_a, b.node_id AS node_id_b, a.amenity,
        min({sql_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')}) AS dist
