@@ -45,11 +45,16 @@ def unit_xyz(lat="lat", lon="lon", radius_km: float = EARTH_RADIUS_KM) -> list[C
     ]
 
 
+def reach_km(radius_km: float) -> float:
+    """Search radius widened by a hair so rounding never loses a pair on the edge."""
+    return radius_km * (1.0 + 1e-9) + 1e-12
+
+
 def cell_size_km(radius_km: float) -> float:
-    """Edge of a cubic cell such that points closer than ``radius_km`` along the
-    sphere lie in the same or adjacent cells: a chord is never longer than its
-    arc, so each Cartesian axis differs by less than the radius."""
-    return radius_km * (1.0 + 1e-6) + 1e-9
+    """Edge of the cubic cells: twice the search radius.  A chord is never
+    longer than its arc, so every partner of a point lies inside the ball of
+    the radius around it, and that ball touches at most two cells per axis."""
+    return 2.0 * reach_km(radius_km)
 
 
 def cell_columns(radius_km: float, lat="lat", lon="lon") -> list[Column]:
@@ -62,12 +67,28 @@ def cell_columns(radius_km: float, lat="lat", lon="lon") -> list[Column]:
 NEIGHBOUR_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
-def neighbour_offsets() -> Column:
-    """Array of the 27 ``(dx, dy, dz)`` offsets, for exploding one side of a join."""
-    return F.array(*[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-        for dx, dy, dz in NEIGHBOUR_OFFSETS
-    ])
+def reachable_offsets(radius_km: float, lower=("_lx", "_ly", "_lz")) -> Column:
+    """Offsets ``(dx, dy, dz)`` of the cells that the search ball around a
+    point touches, given the point's distance to the lower face of its cell
+    on each axis: its own cell, a neighbour across a face closer than the
+    radius, and edge or corner neighbours whose squared face distances sum to
+    at most the squared radius.  About 7 cells on average instead of 27, so
+    the replicated side of a distance join shuffles about four times less."""
+    size = cell_size_km(radius_km)
+    r2 = reach_km(radius_km) ** 2
+    lo = [_col(c) for c in lower]
+    hi = [F.lit(size) - c for c in lo]
+    cands = []
+    for off in NEIGHBOUR_OFFSETS:
+        d2 = F.lit(0.0)
+        for axis, o in enumerate(off):
+            if o == -1:
+                d2 = d2 + lo[axis] * lo[axis]
+            elif o == 1:
+                d2 = d2 + hi[axis] * hi[axis]
+        cands.append(F.struct(F.lit(off[0]).alias("dx"), F.lit(off[1]).alias("dy"), F.lit(off[2]).alias("dz"),
+                              d2.alias("d2")))
+    return F.filter(F.array(*cands), lambda s: s["d2"] <= F.lit(r2))
 
 
 def grid_cell(value, cell_deg: float) -> Column:

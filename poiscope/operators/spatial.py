@@ -5,13 +5,14 @@ loop over all pairs.  These operators turn the distance predicate into an
 equi-join on spatial cells:
 
 1. Each valid point gets Cartesian coordinates on the sphere and an integer
-   cell per axis, the cell edge slightly above the search radius.  A chord is
-   never longer than its arc, so two points closer than the radius differ by
-   at most one cell per axis; this holds at the poles and across the
-   antimeridian, where latitude/longitude grids break.
-2. One side is exploded to its 27 neighbouring cells and equi-joined with the
-   other on the cell, so every candidate pair meets exactly once, in one task,
-   with a hash-partitioned shuffle on the cell key.
+   cell per axis, the cell edge twice the search radius.  A chord is never
+   longer than its arc, so a point's partners lie in the ball of the radius
+   around it; this holds at the poles and across the antimeridian, where
+   latitude/longitude grids break.
+2. One side is replicated to the cells its ball touches (about 7 of the 27
+   around it) and equi-joined with the other side on the cell, so every
+   candidate pair meets exactly once, in one task, with a hash-partitioned
+   shuffle on the cell key.
 3. The exact haversine predicate removes candidates beyond the radius.
 
 Dense city cells are the skew risk.  The join carries only keys and
@@ -27,19 +28,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poiscope.functions.geo import cell_columns, distance_km, neighbour_offsets, valid_position
+from poiscope.functions.geo import cell_size_km, distance_km, reachable_offsets, unit_xyz, valid_position
 
 _CELL = ["_cx", "_cy", "_cz"]
-
-
-def _with_cell(df: DataFrame, radius_km: float, lat: str, lon: str) -> DataFrame:
-    cells = [c.alias(n) for c, n in zip(cell_columns(radius_km, lat, lon), _CELL)]
-    return df.filter(valid_position(lat, lon)).select("*", *cells)
-
-
-def _exploded(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c not in _CELL]
-    o = F.explode(neighbour_offsets()).alias("_o")
+_XYZ = ["_x", "_y", "_z"]
+_LOWER = ["_lx", "_ly", "_lz"]
+
+
+def _with_cell(df: DataFrame, radius_km: float, lat: str, lon: str, faces: bool = False) -> DataFrame:
+    """Valid rows with their cell, and with ``faces`` the distance to the lower
+    face of the cell on each axis."""
+    size = F.lit(cell_size_km(radius_km))
+    cols = df.columns
+    xyz = df.filter(valid_position(lat, lon)).select(
+        *cols, *[c.alias(n) for c, n in zip(unit_xyz(lat, lon), _XYZ)])
+    cells = [F.floor(F.col(x) / size).alias(c) for x, c in zip(_XYZ, _CELL)]
+    out = xyz.select(*cols, *_XYZ, *cells)
+    extra = [(F.col(x) - F.col(c) * size).alias(lw) for x, c, lw in zip(_XYZ, _CELL, _LOWER)] if faces else []
+    return out.select(*cols, *_CELL, *extra)
+
+
+def _exploded(df: DataFrame, radius_km: float) -> DataFrame:
+    cols = [c for c in df.columns if c not in _CELL and c not in _LOWER]
+    o = F.explode(reachable_offsets(radius_km, _LOWER)).alias("_o")
     return (df.select(*cols, *_CELL, o)
               .select(*cols,
                       (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
@@ -62,12 +73,12 @@ def radius_join(left: DataFrame, right: DataFrame, radius_km: float, *,
     """
     if left_lat == right_lat or left_lon == right_lon:
         raise ValueError("left and right coordinate columns must have different names")
-    lc = _with_cell(left, radius_km, left_lat, left_lon)
-    rc = _with_cell(right, radius_km, right_lat, right_lon)
+    lc = _with_cell(left, radius_km, left_lat, left_lon, faces=explode == "left")
+    rc = _with_cell(right, radius_km, right_lat, right_lon, faces=explode != "left")
     if explode == "left":
-        lc = _exploded(lc)
+        lc = _exploded(lc, radius_km)
     else:
-        rc = _exploded(rc)
+        rc = _exploded(rc, radius_km)
     joined = lc.join(rc, on=[*_CELL, *keys], how="inner")
     d = distance_km(left_lat, left_lon, right_lat, right_lon)
     close = d <= F.lit(radius_km) if inclusive else d < F.lit(radius_km)
