@@ -11,12 +11,14 @@ from poiscope.functions.text import name_key
 from poiscope.operators.clustering import kmeans, label_rows, ordered_centres
 from poiscope.plans.common import regional_amenities, regional_group
 from poiscope.presets import CHAINS, COMMUTER_ZONES, ENTERTAINMENT_HUBS, FAST_FOOD_CLUSTERS
+from poiscope.session import materialize
 
 
 def cluster_degrees(rows: DataFrame, k: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """k-means on (lat, lon) in degrees.  Returns (rows with cluster and centre,
     centres with sizes), clusters numbered by ascending (center_lat, center_lon)."""
     spark = rows.sparkSession
+    rows = materialize(rows)
     centres = ordered_centres(kmeans(rows, ["lat", "lon"], k, seed), [0, 1])
     if not centres:
         empty_rows = rows.limit(0).select(*rows.columns, F.lit(None).cast("int").alias("cluster"),
@@ -78,6 +80,7 @@ def commuter_zoning(rows: DataFrame, k: int, seed: int = 42) -> tuple[DataFrame,
     constant axis).  Centres are reported in degrees, as the mean position of
     each zone's rows; zones are numbered by ascending (center_lat, center_lon)."""
     spark = rows.sparkSession
+    rows = materialize(rows)
     rng = rows.agg(F.min("lon").alias("x0"), F.max("lon").alias("x1"),
                    F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "poiscope", master: str | None = None, shuffle_partitions: int | None = None,
@@ -55,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame reading it.  Used where one derived subset feeds several
+    branches of a plan (a self-join, or a fit followed by labelling): the
+    source table is scanned once instead of once per branch, and the lineage
+    is cut, so a lost executor re-reads the checkpoint rather than the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -95,8 +95,13 @@ def test_distance_plans_have_no_nested_loops_or_python(spark, small, query):
         assert bad not in plan
 
 
-def test_region_filter_reaches_the_scan(spark, small):
-    plan = _plan(fuel.fuel_stations(spark, small))
-    assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon), GreaterThan(lat,49.0)" in plan or (
-        "GreaterThan(lat,49.0)" in plan and "PushedFilters" in plan)
+def test_region_filter_and_pruning_reach_the_scan(spark, small):
+    from poiscope.plans.common import regional_amenities
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(regional_amenities(spark, small).select("node_id", "lat", "lon", "amenity", "name"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for pushed in ("GreaterThan(lat,49.0)", "LessThan(lat,49.5)", "GreaterThan(lon,-123.5)", "LessThan(lon,-122.0)"):
+        assert pushed in plan
     assert "ReadSchema: struct<node_id:bigint,lat:double,lon:double,amenity:string,name:string>" in plan
