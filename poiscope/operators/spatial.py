@@ -80,9 +80,15 @@ def radius_join(left: DataFrame, right: DataFrame, radius_km: float, *,
     else:
         rc = _exploded(rc, radius_km)
     joined = lc.join(rc, on=[*_CELL, *keys], how="inner")
-    d = distance_km(left_lat, left_lon, right_lat, right_lon)
+    cols = [c for c in joined.columns if c not in _CELL]
+    # The partition id is non-deterministic, so the distance filter is not
+    # pushed into the join condition, where the haversine would be evaluated
+    # a second time for every candidate pair.
+    measured = joined.select(*cols, distance_km(left_lat, left_lon, right_lat, right_lon).alias(dist_col),
+                             F.spark_partition_id().alias("_part"))
+    d = F.col(dist_col)
     close = d <= F.lit(radius_km) if inclusive else d < F.lit(radius_km)
-    return joined.select(*[c for c in joined.columns if c not in _CELL], d.alias(dist_col)).filter(close)
+    return measured.filter(close & (F.col("_part") >= 0)).drop("_part")
 
 
 def weighted_positions(df: DataFrame, lat: str = "lat", lon: str = "lon", weight: str = "_w") -> DataFrame:
