@@ -1,43 +1,92 @@
-"""Cutting each sample to its first n rows in a given order, without a
-window over a whole sample.
-
-A window partitioned only by sample would sort each sample in one task.
-Instead, identical order tuples are first collapsed into counts, the leading
-order column is split into ranges at approximate quantiles, each range gets
-its cumulative offset from a small table of range totals, and the running
-count is computed within (sample, range) partitions only.
+"""Cutting each sample to its first n rows in a lexicographic order, exactly,
+without gathering a sample, or any one key, into one task.
+
+The cut is found one order column at a time.  Rows are first collapsed into
+counts per distinct order tuple.  For the leading column, counts per
+distinct value (one row per value, so a value shared by a third of the rows
+is still one row) get their cumulative count within the sample; the running
+sum is computed inside value ranges cut at approximate quantiles, plus each
+range's offset from a small table of range totals.  The value holding the
+n-th row splits the sample: smaller values are kept whole, larger ones
+dropped, and only rows with exactly that value go on to the next column with
+the remaining count.  Rows tied on every order column are interchangeable.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_LONG_MAX = 2 ** 63 - 1
 
-def first_n_per_group(df: DataFrame, group: str, order: Sequence[str], n: int,
-                      ranges: int = 256, weight: str = "_w") -> DataFrame:
-    """Distinct ``(group, *order)`` tuples among the ``n`` least rows of each
-    group (NULLs last), with ``weight`` the number of rows kept for the tuple.
-    Rows tied on the whole order are interchangeable."""
-    keyed = df.groupBy(group, *order).agg(F.count(F.lit(1)).alias("_c"))
-    lead = order[0]
+
+def _sort_key(df: DataFrame, column: str) -> Column:
+    """A numeric key ordering the column ascending with NULL last."""
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.coalesce(F.unix_micros(c), F.lit(_LONG_MAX))
+    if isinstance(dtype, T.DateType):
+        return F.coalesce(F.unix_date(c).cast("long"), F.lit(_LONG_MAX))
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.coalesce(c.cast("double"), F.lit(float("inf")))
+    return F.coalesce(c.cast("long"), F.lit(_LONG_MAX))
+
+
+def _cumulative_before(values: DataFrame, group: str, key: str, count: str, ranges: int) -> DataFrame:
+    """Add ``_before``: the count of rows with a smaller key in the same group."""
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted({b for b in keyed.approxQuantile(lead, probs, 0.001) if b is not None})
+    bounds = sorted({b for b in values.approxQuantile(key, probs, 0.001) if b is not None})
     if bounds:
         edges = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.when(F.col(lead).isNull(), F.lit(len(bounds) + 1)).otherwise(
-            F.size(F.filter(edges, lambda e: e <= F.col(lead))))
+        bucket = F.size(F.filter(edges, lambda e: e <= F.col(key)))
     else:
         bucket = F.lit(0)
-    keyed = keyed.withColumn("_b", bucket)
-    totals = keyed.groupBy(group, "_b").agg(F.sum("_c").alias("_bt"))
+    v = values.withColumn("_b", bucket)
+    totals = v.groupBy(group, "_b").agg(F.sum(count).alias("_bt"))
     offsets = totals.withColumn(
         "_off", F.sum("_bt").over(Window.partitionBy(group).orderBy("_b")) - F.col("_bt")).drop("_bt")
-    running = Window.partitionBy(group, "_b").orderBy(*[F.col(c).asc_nulls_last() for c in order]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = keyed.join(offsets, on=[group, "_b"], how="inner")
-    j = j.withColumn("_start", F.col("_off") + F.sum("_c").over(running) - F.col("_c"))
-    kept = F.least(F.col("_c"), F.greatest(F.lit(0), F.lit(n) - F.col("_start")))
-    return j.withColumn(weight, kept).filter(F.col(weight) > 0).select(group, *order, weight)
+    running = (Window.partitionBy(group, "_b").orderBy(key)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    j = v.join(offsets, on=[group, "_b"], how="inner")
+    return j.withColumn("_before", F.col("_off") + F.sum(count).over(running) - F.col(count)).drop("_b", "_off")
+
+
+def _cut(rows: DataFrame, group: str, order: Sequence[str], keys: Sequence[str], ranges: int) -> DataFrame:
+    """``rows`` has group, order columns, their keys, ``_c`` (tuple count) and
+    ``_n`` (rows still wanted from the group).  Returns rows with ``_w``."""
+    key = keys[0]
+    values = rows.groupBy(group, key, "_n").agg(F.sum("_c").alias("_vc"))
+    cum = _cumulative_before(values, group, key, "_vc", ranges)
+    # The value holding the n-th row of each group, and how many rows of it are wanted.
+    crossing = (cum.filter(F.col("_before") + F.col("_vc") >= F.col("_n"))
+                   .groupBy(group).agg(F.min_by(F.struct(key, "_before"), F.col(key)).alias("_x"))
+                   .select(group, F.col(f"_x.{key}").alias("_cut"), F.col("_x._before").alias("_cut_before")))
+    marked = rows.join(crossing, on=group, how="left")
+    whole = marked.filter(F.col("_cut").isNull() | (F.col(key) < F.col("_cut"))).withColumn("_w", F.col("_c"))
+    at = marked.filter(F.col(key) == F.col("_cut"))
+    if len(keys) == 1:
+        boundary = at.withColumn("_w", F.col("_n") - F.col("_cut_before"))
+    else:
+        rest = at.withColumn("_n", F.col("_n") - F.col("_cut_before"))
+        boundary = _cut(rest.drop("_cut", "_cut_before"), group, order, keys[1:], ranges)
+    cols = [group, *order, *[c for c in rows.columns if c.startswith("_k")], "_c", "_n", "_w"]
+    return whole.select(*cols).unionByName(boundary.select(*cols))
+
+
+def first_n_per_group(df: DataFrame, group: str, order: Sequence[str], n: int,
+                      ranges: int = 256, weight: str = "_w") -> DataFrame:
+    """Distinct ``(group, *order)`` tuples among the ``n`` least rows of each
+    group (ascending, NULLs last), with ``weight`` the number of rows kept for
+    the tuple."""
+    keys = [f"_k{i}" for i in range(len(order))]
+    rows = (df.groupBy(group, *order).agg(F.count(F.lit(1)).alias("_c"))
+              .select(group, *order, *[_sort_key(df, c).alias(k) for c, k in zip(order, keys)], "_c",
+                      F.lit(int(n)).cast("long").alias("_n")))
+    if n <= 0:
+        return rows.limit(0).select(group, *order, F.lit(0).cast("long").alias(weight))
+    out = _cut(rows, group, order, keys, ranges)
+    return out.filter(F.col("_w") > 0).select(group, *order, F.col("_w").alias(weight))

@@ -107,13 +107,17 @@ def test_histogram_of_nothing_is_empty(spark):
     assert shared_histogram(df, "v", "g", ["a", "b"]).count() == 0
 
 
-def test_first_n_per_group_equals_sort_and_cut(spark):
+@pytest.mark.parametrize("hot", [False, True])
+def test_first_n_per_group_equals_sort_and_cut(spark, hot):
     rnd = random.Random(9)
     rows = [(rnd.choice("ab"), rnd.randint(1, 40), rnd.choice([None, 1, 2, 3]), float(rnd.randint(10, 50)) / 10)
             for _ in range(600)]
     rows += rows[:50]
+    if hot:
+        # one key holding a third of all rows, with many distinct later columns
+        rows += [("a", 20, rnd.randint(1, 200), float(rnd.randint(10, 50)) / 10) for _ in range(330)]
     df = spark.createDataFrame(rows, "g string, id long, ts long, r double")
-    for n in (0, 1, 17, 250, 10000):
+    for n in (0, 1, 17, 250, 400, 10000):
         got = first_n_per_group(df, "g", ["id", "ts", "r"], n, ranges=8).collect()
         for grp in "ab":
             key = lambda x: (x[1], x[2] is None, x[2] or 0, x[3])
