@@ -10,6 +10,8 @@ range's offset from a small table of range totals.  The value holding the
 n-th row splits the sample: smaller values are kept whole, larger ones
 dropped, and only rows with exactly that value go on to the next column with
 the remaining count.  Rows tied on every order column are interchangeable.
+The tuple counts are materialised once and each level applies its cut as a
+literal filter, so a level costs one aggregate over the rows still in play.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from poiscope.session import materialize
+
 _LONG_MAX = 2 ** 63 - 1
 
 
@@ -55,38 +59,61 @@ def _cumulative_before(values: DataFrame, group: str, key: str, count: str, rang
     return j.withColumn("_before", F.col("_off") + F.sum(count).over(running) - F.col(count)).drop("_b", "_off")
 
 
-def _cut(rows: DataFrame, group: str, order: Sequence[str], keys: Sequence[str], ranges: int) -> DataFrame:
-    """``rows`` has group, order columns, their keys, ``_c`` (tuple count) and
-    ``_n`` (rows still wanted from the group).  Returns rows with ``_w``."""
-    key = keys[0]
-    values = rows.groupBy(group, key, "_n").agg(F.sum("_c").alias("_vc"))
-    cum = _cumulative_before(values, group, key, "_vc", ranges)
-    # The value holding the n-th row of each group, and how many rows of it are wanted.
-    crossing = (cum.filter(F.col("_before") + F.col("_vc") >= F.col("_n"))
-                   .groupBy(group).agg(F.min_by(F.struct(key, "_before"), F.col(key)).alias("_x"))
-                   .select(group, F.col(f"_x.{key}").alias("_cut"), F.col("_x._before").alias("_cut_before")))
-    marked = rows.join(crossing, on=group, how="left")
-    whole = marked.filter(F.col("_cut").isNull() | (F.col(key) < F.col("_cut"))).withColumn("_w", F.col("_c"))
-    at = marked.filter(F.col(key) == F.col("_cut"))
-    if len(keys) == 1:
-        boundary = at.withColumn("_w", F.col("_n") - F.col("_cut_before"))
-    else:
-        rest = at.withColumn("_n", F.col("_n") - F.col("_cut_before"))
-        boundary = _cut(rest.drop("_cut", "_cut_before"), group, order, keys[1:], ranges)
-    cols = [group, *order, *[c for c in rows.columns if c.startswith("_k")], "_c", "_n", "_w"]
-    return whole.select(*cols).unionByName(boundary.select(*cols))
+def _any(conditions: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conditions:
+        out = out | c
+    return out
 
 
 def first_n_per_group(df: DataFrame, group: str, order: Sequence[str], n: int,
                       ranges: int = 256, weight: str = "_w") -> DataFrame:
     """Distinct ``(group, *order)`` tuples among the ``n`` least rows of each
     group (ascending, NULLs last), with ``weight`` the number of rows kept for
-    the tuple."""
+    the tuple.  Only the cut per group (one value and one count) reaches the
+    driver at each level."""
     keys = [f"_k{i}" for i in range(len(order))]
-    rows = (df.groupBy(group, *order).agg(F.count(F.lit(1)).alias("_c"))
-              .select(group, *order, *[_sort_key(df, c).alias(k) for c, k in zip(order, keys)], "_c",
-                      F.lit(int(n)).cast("long").alias("_n")))
+    rows = materialize(df.groupBy(group, *order).agg(F.count(F.lit(1)).alias("_c"))
+                         .select(group, *order, *[_sort_key(df, c).alias(k) for c, k in zip(order, keys)], "_c"))
+    out_cols = [group, *order]
     if n <= 0:
-        return rows.limit(0).select(group, *order, F.lit(0).cast("long").alias(weight))
-    out = _cut(rows, group, order, keys, ranges)
-    return out.filter(F.col("_w") > 0).select(group, *order, F.col("_w").alias(weight))
+        return rows.limit(0).select(*out_cols, F.lit(0).cast("long").alias(weight))
+    g = F.col(group)
+    wanted: dict | None = None          # rows still wanted per group at the cut; None before the first level
+    current = rows
+    parts = []
+    for key in keys:
+        values = current.groupBy(group, key).agg(F.sum("_c").alias("_vc"))
+        need = F.lit(int(n)) if wanted is None else _lookup(g, wanted)
+        cum = _cumulative_before(values, group, key, "_vc", ranges)
+        found = (cum.filter(F.col("_before") + F.col("_vc") >= need)
+                    .groupBy(group).agg(F.min_by(F.struct(key, "_before", "_vc"), F.col(key)).alias("_x")).collect())
+        cuts = {r[group]: (r["_x"][key], r["_x"]["_before"], r["_x"]["_vc"]) for r in found}
+        # A group whose cut value is wanted in full is finished at this level.
+        wanted_now = {k: (n if wanted is None else wanted[k]) for k in cuts}
+        done = {k for k, (_, before, vc) in cuts.items() if before + vc == wanted_now[k]}
+        keep = [(g == F.lit(k)) & ((F.col(key) <= F.lit(v)) if k in done else (F.col(key) < F.lit(v)))
+                for k, (v, _, _) in cuts.items()]
+        whole = (~g.isin(list(cuts)) | _any(keep)) if cuts else F.lit(True)
+        parts.append(current.filter(whole).select(*out_cols, F.col("_c").alias(weight)))
+        open_cuts = {k: c for k, c in cuts.items() if k not in done}
+        if not open_cuts:
+            wanted = {}
+            break
+        wanted = {k: wanted_now[k] - before for k, (_, before, _) in open_cuts.items()}
+        current = current.filter(_any([(g == F.lit(k)) & (F.col(key) == F.lit(v))
+                                       for k, (v, _, _) in open_cuts.items()]))
+    if wanted:
+        # Rows left at the last level share their whole order tuple: keep the remainder.
+        parts.append(current.select(*out_cols, _lookup(g, wanted).cast("long").alias(weight)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col(weight) > 0)
+
+
+def _lookup(key: Column, mapping: dict) -> Column:
+    expr = None
+    for k, v in mapping.items():
+        expr = F.when(key == F.lit(k), F.lit(int(v))) if expr is None else expr.when(key == F.lit(k), F.lit(int(v)))
+    return expr if expr is not None else F.lit(None).cast("long")
