@@ -27,4 +27,4 @@ def _exact_glob(path: str) -> str:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of the dataset at ``root`` read as a stream."""
     path = tables.table_path(root, name)
-    return stream_files(spark, _exact_glob(path), tables._SCHEMAS[name], "parquet", max_files_per_trigger)
+    return stream_files(spark, _exact_glob(path), tables.SCHEMAS[name], "parquet", max_files_per_trigger)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poiscope import schema as S
 
-_SCHEMAS = {
+SCHEMAS = {
     "amenities": S.AMENITY,
     "map_lines": S.MAP_LINES,
     "map_documents": S.MAP_DOCUMENTS,
@@ -28,8 +28,8 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of the dataset at ``root`` with its declared schema."""
     reader = spark.read
-    if name in _SCHEMAS:
-        reader = reader.schema(_SCHEMAS[name])
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
 
 
