@@ -27,6 +27,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--text", action="store_true", help="lines are text files, not a Parquet table")
     s.add_argument("--strict", action="store_true", help="fail on the first bad line")
 
+    s = sub.add_parser("extract-documents", help="whole XML documents to amenity records, with a quarantine")
+    s.add_argument("--documents", required=True, help="Parquet table with doc_name and xml")
+    s.add_argument("--out", required=True)
+    s.add_argument("--quarantine", required=True)
+
     s = sub.add_parser("extract-and-split", help="map lines to regional category subsets, all outputs kept")
     s.add_argument("--lines", required=True)
     s.add_argument("--groups", required=True)
@@ -74,6 +79,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"poiscope-{args.job}")
     if args.job == "extract":
         extraction.extract_amenities_job(spark, args.lines, args.out, args.quarantine, args.strict, args.text)
+    elif args.job == "extract-documents":
+        extraction.extract_documents_job(spark, spark.read.parquet(args.documents), args.out, args.quarantine)
     elif args.job == "extract-and-split":
         extraction.extract_and_split_job(spark, args.lines, args.groups, args.out, args.strict, args.text)
     elif args.job == "validate":

@@ -57,12 +57,6 @@ def cell_size_km(radius_km: float) -> float:
     return 2.0 * reach_km(radius_km)
 
 
-def cell_columns(radius_km: float, lat="lat", lon="lon") -> list[Column]:
-    """Integer cell coordinates ``(cx, cy, cz)`` of a point for a given radius."""
-    size = cell_size_km(radius_km)
-    return [F.floor(c / F.lit(size)).alias(n) for c, n in zip(unit_xyz(lat, lon), ("cx", "cy", "cz"))]
-
-
 # The 27 offsets of a cell and its neighbours in three dimensions.
 NEIGHBOUR_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 

@@ -69,3 +69,12 @@ def test_whole_xml_files_read_per_element(spark):
                  ' <node id="3" lat="49.2" lon="-123.2"/>\n</map>\n')
     nodes = read_map_xml(spark, root, "node").select("_id").collect()
     assert sorted(r._id for r in nodes) == [1, 3]
+
+
+def test_extract_documents_job(spark, small):
+    root = tempfile.mkdtemp(prefix="run-")
+    main(["extract-documents", "--documents", f"{small}/map_documents.parquet",
+          "--out", os.path.join(root, "docs"), "--quarantine", os.path.join(root, "bad")])
+    assert spark.read.parquet(os.path.join(root, "docs-parquet")).count() == \
+        extraction.extract_amenities_from_documents(spark, small).count()
+    assert glob.glob(os.path.join(root, "docs", "part-*.json.gz"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscope.functions.calendar import edit_time, month_label, utc_day, weekday
-from poiscope.operators.filters import in_box, named, of_chain
+from poiscope.operators.filters import in_box, in_categories, named, of_chain, with_extra_tags, with_value
 from poiscope.operators.ratings import attach_ratings
 from poiscope.plans import sketches
 
@@ -95,3 +95,24 @@ def test_sketches_stay_within_bounds(spark):
             assert v in vals
             below, upto = sum(x < v for x in vals), sum(x <= v for x in vals)
             assert below - 0.01 * n <= q * n <= upto + 0.01 * n
+
+
+def test_category_tag_and_value_filters(spark):
+    df = spark.createDataFrame(
+        [("cafe", [("a", "1")], 4.0), (" cafe", [], 3.0), ("Cafe", None, float("nan")), ("bar", [], None)],
+        "amenity string, tags array<struct<k:string,v:string>>, rating double")
+    assert sorted(r.amenity for r in in_categories(df, ["cafe", "bar"]).collect()) == ["bar", "cafe"]
+    assert [r.amenity for r in with_extra_tags(df).collect()] == ["cafe"]
+    assert sorted(r.amenity for r in with_value(df, "rating").collect()) == [" cafe", "cafe"]
+
+
+def test_distinct_estimate_switches_between_sketch_and_exact(spark):
+    from poiscope.plans.sketches import distinct_estimate
+    df = spark.range(0, 300000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7).alias("v")) \
+        .union(spark.range(0, 40).select(F.lit(9).cast("long").alias("g"), F.col("id").alias("v")))
+    got = {r.g: r.est for r in distinct_estimate(df, ["g"], "v", 0.005).collect()}
+    assert got[9] == 40.0
+    for g in (0, 1, 2):
+        assert abs(got[g] - 100000) <= 0.02 * 100000
+    sketched = {r.g: r.est for r in distinct_estimate(df, ["g"], "v", 0.005, exact_below=0).collect()}
+    assert all(abs(sketched[g] - 100000) <= 0.02 * 100000 for g in (0, 1, 2))
