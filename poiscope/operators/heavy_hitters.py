@@ -1,0 +1,67 @@
+"""Frequent items in one pass with bounded memory (Misra-Gries summaries).
+
+Each task folds its Arrow batches into a summary of at most ``k`` counters:
+batch counts are added, and whenever more than ``k`` items are held, the
+(k+1)-th largest count is subtracted from all of them and non-positive
+counters are dropped.  Summaries stay mergeable, each counter undercounts its
+item by at most (rows seen) / (k + 1), and an item absent from the summary
+occurred at most that often.  Tasks emit at most ``k`` rows plus their row
+count; summing the counters per item over tasks keeps the total undercount
+within N / (k + 1).  The shuffle therefore carries at most ``k`` rows per
+task, however many distinct items there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from poiscope.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+_SUMMARY = T.StructType([
+    T.StructField("item", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("seen", T.LongType()),
+])
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            items = pdf["item"]
+            seen += len(items)
+            batch = items.value_counts()
+            summary = _shrink(summary.add(batch, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": summary.index.astype(object), "n": summary.values.astype("int64"),
+                            "seen": 0})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [0], "seen": [seen]})], ignore_index=True)
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """``(item, est_count)`` for every non-NULL value of ``column`` holding at
+    least ``share`` of the non-NULL rows, and none holding less than
+    ``share - error``; estimates are within ``error`` times the row count."""
+    k = int(1.0 / error)
+    items = df.select(F.col(column).cast("string").alias("item")).filter(F.col("item").isNotNull())
+    parts = items.mapInPandas(_summaries(k), _SUMMARY)
+    merged = parts.groupBy("item").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    total = merged.filter(F.col("item").isNull()).agg(F.sum("seen")).first()[0] or 0
+    return (merged.filter(F.col("item").isNotNull() & (F.col("n") >= F.lit((share - error) * total)))
+                  .select("item", F.col("n").cast("double").alias("est_count")))

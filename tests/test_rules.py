@@ -86,6 +86,13 @@ def test_sketches_stay_within_bounds(spark):
                          f"FROM '{folder}/amenities.parquet' WHERE timestamp IS NOT NULL GROUP BY 1").fetchall())
     assert nodes.keys() == exact.keys()
     assert all(abs(nodes[k] - exact[k]) <= 0.02 * exact[k] for k in exact)
+    top = {r.name: r.est_count for r in sketches.approx_top_names(spark, folder).collect()}
+    counts = dict(con.sql(f"SELECT name, count(*) FROM '{folder}/amenities.parquet' WHERE name IS NOT NULL "
+                          "GROUP BY 1").fetchall())
+    total = sum(counts.values())
+    assert all(name in top for name, c in counts.items() if c >= 0.01 * total)
+    assert not any(name in top for name, c in counts.items() if c < 0.009 * total)
+    assert all(abs(est - counts[name]) <= 0.001 * total for name, est in top.items())
     for r in sketches.approx_rating_quantiles(spark, folder).collect():
         vals = sorted(v for (v,) in con.sql(f"SELECT rating FROM '{folder}/rating_places.parquet' "
                                             "WHERE rating IS NOT NULL AND kind = ?", params=[r.kind]).fetchall())
@@ -116,3 +123,27 @@ def test_distinct_estimate_switches_between_sketch_and_exact(spark):
         assert abs(got[g] - 100000) <= 0.02 * 100000
     sketched = {r.g: r.est for r in distinct_estimate(df, ["g"], "v", 0.005, exact_below=0).collect()}
     assert all(abs(sketched[g] - 100000) <= 0.02 * 100000 for g in (0, 1, 2))
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_frequent_items_meet_their_guarantee(spark, partitions):
+    import random
+    from poiscope.operators.heavy_hitters import frequent_items
+    rnd = random.Random(11)
+    # Made-up names: a few heavy ones, one just under the reporting share, a long tail.
+    names = ["Subway"] * 3000 + ["Tim Hortons"] * 1500 + ["edge"] * 105 + ["under"] * 85
+    names += [f"tail-{rnd.randint(0, 5000)}" for _ in range(5310)]
+    rnd.shuffle(names)
+    df = spark.createDataFrame([(x,) for x in names] + [(None,)] * 50, "name string").repartition(partitions)
+    n = len(names)
+    got = {r.item: r.est_count for r in frequent_items(df, "name", 0.01, 0.001).collect()}
+    exact = {}
+    for x in names:
+        exact[x] = exact.get(x, 0) + 1
+    for x, c in exact.items():
+        if c >= 0.01 * n:
+            assert x in got
+        if c < 0.009 * n:
+            assert x not in got
+    for x, est in got.items():
+        assert abs(est - exact[x]) <= 0.001 * n
