@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poiscope.functions.shipping import ship_by_value
+from poiscope.session import materialize
 
 ship_by_value(__name__)
 
@@ -61,7 +62,9 @@ def frequent_items(df: DataFrame, column: str, share: float, error: float) -> Da
     k = int(1.0 / error)
     items = df.select(F.col(column).cast("string").alias("item")).filter(F.col("item").isNotNull())
     parts = items.mapInPandas(_summaries(k), _SUMMARY)
-    merged = parts.groupBy("item").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    # At most k rows per task: materialised so the total and the report
+    # below read it instead of passing over the input twice.
+    merged = materialize(parts.groupBy("item").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
     total = merged.filter(F.col("item").isNull()).agg(F.sum("seen")).first()[0] or 0
     return (merged.filter(F.col("item").isNotNull() & (F.col("n") >= F.lit((share - error) * total)))
                   .select("item", F.col("n").cast("double").alias("est_count")))
