@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(app_name: str = "poiscope", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC session time and Arrow transfer.
+    """A session with adaptive execution (partition coalescing and skew-join
+    splitting), UTC session time, Arrow transfer and the RocksDB state store,
+    which keeps streaming state larger than memory on local disk with
+    checkpointed changelogs.
 
     On a cluster the master and resources come from ``spark-submit``; pass
-    ``master`` only for local runs.
+    ``master`` only for local runs.  Size ``shuffle_partitions`` so a
+    partition holds a few hundred MB at the target scale; adaptive execution
+    coalesces the small ones.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +29,10 @@ def build_session(app_name: str = "poiscope", master: str | None = None, shuffle
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
