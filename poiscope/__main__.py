@@ -75,6 +75,7 @@ _DATASET_JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from command-line arguments."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"poiscope-{args.job}")
     if args.job == "extract":

@@ -84,6 +84,7 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_i
 
 
 def ordered_centres(centres: list[tuple[float, ...]], order_index: Sequence[int]) -> list[tuple[float, ...]]:
+    """Centres sorted by the given coordinate indexes."""
     return sorted(centres, key=lambda c: tuple(c[i] for i in order_index))
 
 

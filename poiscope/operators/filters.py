@@ -44,6 +44,7 @@ def in_categories(df: DataFrame, values: Iterable[str], column: str = "amenity")
 
 
 def of_category(df: DataFrame, value: str, column: str = "amenity") -> DataFrame:
+    """Rows of exactly one category (case-sensitive)."""
     return df.filter(F.col(column) == F.lit(value))
 
 
@@ -54,6 +55,7 @@ def has_tags(tags="tags") -> Column:
 
 
 def with_extra_tags(df: DataFrame) -> DataFrame:
+    """Rows with at least one remaining tag."""
     return df.filter(has_tags("tags"))
 
 
@@ -74,4 +76,5 @@ def with_value(df: DataFrame, column: str) -> DataFrame:
 
 
 def with_time(df: DataFrame, column: str = "timestamp") -> DataFrame:
+    """Rows with a known edit time."""
     return df.filter(F.col(column).isNotNull())

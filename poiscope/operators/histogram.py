@@ -25,6 +25,7 @@ HISTOGRAM_SCHEMA = T.StructType([
 
 
 def bin_edges(lo: float, hi: float, bins: int) -> list[float]:
+    """The ``bins + 1`` edges over [lo, hi], widened by 0.5 each way for a constant sample."""
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     step = (hi - lo) / bins

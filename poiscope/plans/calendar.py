@@ -37,6 +37,7 @@ def label_days(daily: DataFrame, day: str = "day") -> DataFrame:
 
 
 def daily_bike_counts(bikes: DataFrame) -> DataFrame:
+    """Bike edits per UTC day with weekday number and weekday/weekend label."""
     return label_days(period_counts(bikes, "day").select("day", "count"))
 
 
@@ -46,10 +47,12 @@ def bike_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_edits_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Edits per category and UTC month (yyyy-MM) over the whole table."""
     return period_counts(tables.amenities(spark, root), "month", keys=["amenity"]).select("amenity", "month", "count")
 
 
 def daily_edits_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Edits per category and UTC day over the whole table."""
     return period_counts(tables.amenities(spark, root), "day", keys=["amenity"]).select("amenity", "day", "count")
 
 

@@ -55,10 +55,12 @@ def _fast_food_results(spark: SparkSession, root: str, k: int) -> tuple[DataFram
 
 
 def fast_food_chain_clusters(spark: SparkSession, root: str, k: int = FAST_FOOD_CLUSTERS) -> DataFrame:
+    """Each regional fast-food row with its cluster among 12, for all fast food and per preset chain."""
     return _fast_food_results(spark, root, k)[0]
 
 
 def fast_food_chain_centres(spark: SparkSession, root: str, k: int = FAST_FOOD_CLUSTERS) -> DataFrame:
+    """The fast-food cluster centres and sizes, for all fast food and per preset chain."""
     return _fast_food_results(spark, root, k)[1]
 
 
@@ -68,10 +70,12 @@ def _hubs(spark: SparkSession, root: str, k: int) -> tuple[DataFrame, DataFrame]
 
 
 def entertainment_hubs(spark: SparkSession, root: str, k: int = ENTERTAINMENT_HUBS) -> DataFrame:
+    """Each regional entertainment place with its hub among 20: where a visitor would best stay."""
     return _hubs(spark, root, k)[0].select("node_id", "lat", "lon", "cluster", "center_lat", "center_lon")
 
 
 def entertainment_hub_centres(spark: SparkSession, root: str, k: int = ENTERTAINMENT_HUBS) -> DataFrame:
+    """The entertainment hub centres with the number of places in each."""
     return _hubs(spark, root, k)[1].select("cluster", "center_lat", "center_lon", "n_points")
 
 
@@ -116,8 +120,10 @@ def _zones(spark: SparkSession, root: str, k: int) -> tuple[DataFrame, DataFrame
 
 
 def commuter_zones(spark: SparkSession, root: str, k: int = COMMUTER_ZONES) -> DataFrame:
+    """Each regional transport amenity with its commuter zone among 7."""
     return _zones(spark, root, k)[0].select("node_id", "lat", "lon", "zone", "center_lat", "center_lon")
 
 
 def commuter_zone_centres(spark: SparkSession, root: str, k: int = COMMUTER_ZONES) -> DataFrame:
+    """The commuter zone centres in degrees with their sizes."""
     return _zones(spark, root, k)[1].select("zone", "center_lat", "center_lon", "n_points")

@@ -29,6 +29,7 @@ def latest_versions(df: DataFrame) -> DataFrame:
 
 
 def latest_amenity_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The current state of every map node: its latest edited version."""
     return latest_versions(tables.amenities(spark, root))
 
 
@@ -51,6 +52,7 @@ def first_per_position(df: DataFrame) -> DataFrame:
 
 
 def dedupe_by_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """One row per exact position, the earliest edited one."""
     return first_per_position(tables.amenities(spark, root))
 
 
@@ -64,11 +66,13 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_bad_amenities(spark: SparkSession, root: str) -> DataFrame:
+    """Amenity rows that break a schema rule, each with the first rule it breaks."""
     _, bad = split_valid(tables.amenities(spark, root))
     return bad.select("node_id", "lat", "lon", "timestamp", "amenity", "reason")
 
 
 def quarantine_job(spark: SparkSession, root: str, valid_output: str, quarantine_output: str) -> None:
+    """Write the validated rows and the quarantined rows with their reason."""
     good, bad = split_valid(tables.amenities(spark, root))
     write_parquet(good, valid_output)
     write_parquet(bad, quarantine_output)

@@ -49,10 +49,12 @@ def places_near_probes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def places_near_probes_job(spark: SparkSession, root: str, output: str) -> None:
+    """Write the matched places as JSON Lines."""
     write_jsonl(places_near_probes(spark, root), output, compression=None)
 
 
 def probe_place_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe and regional entertainment place within 50 m, with the distance."""
     probes, places = _inputs(spark, root)
     return probe_place_matches(probes, places).select(
         "probe_id", "node_id", "lat", "lon", "amenity", "name", "dist")
@@ -83,6 +85,7 @@ def near_duplicates(rows: DataFrame, radius_km: float = PLACE_MATCH_RADIUS_KM) -
 
 
 def near_duplicate_places(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct nodes with the same category and case-folded name within 50 m."""
     return near_duplicates(tables.amenities(spark, root)).select("node_id_a", "node_id_b", "amenity", "dist")
 
 

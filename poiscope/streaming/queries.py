@@ -20,30 +20,36 @@ def _run(spark: SparkSession, purpose: str, start, read, *args) -> DataFrame:
 
 
 def stream_region_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Regional rows appended by a streaming run over the amenity table."""
     return _run(spark, "stream-region-extract", jobs.start_region_extract, jobs.read_region_extract,
                 stream_table(spark, root, "amenities"))
 
 
 def stream_extract_amenities(spark: SparkSession, root: str) -> DataFrame:
+    """Amenity records ingested by a streaming run over the map lines."""
     return _run(spark, "stream-extract", jobs.start_extract_amenities, jobs.read_extracted_records,
                 stream_table(spark, root, "map_lines"))
 
 
 def stream_latest_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest node versions maintained by a streaming run over the amenity table."""
     return _run(spark, "stream-latest", jobs.start_latest_versions, jobs.read_latest_versions,
                 stream_table(spark, root, "amenities"))
 
 
 def stream_monthly_edit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly edit counts maintained by a streaming run over the amenity table."""
     return _run(spark, "stream-monthly", jobs.start_monthly_edit_counts, jobs.read_monthly_edit_counts,
                 stream_table(spark, root, "amenities"))
 
 
 def stream_bike_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bike edit counts maintained by a streaming run over the amenity table."""
     return _run(spark, "stream-bike-daily", jobs.start_bike_daily_counts, jobs.read_bike_daily_counts,
                 stream_table(spark, root, "amenities"))
 
 
 def stream_fuel_accessibility(spark: SparkSession, root: str) -> DataFrame:
+    """Fuel-station scores maintained by a streaming run over the amenity table."""
     return _run(spark, "stream-fuel", jobs.start_fuel_accessibility, jobs.read_fuel_accessibility,
                 stream_table(spark, root, "amenities"), tables.amenity_groups(spark, root))

@@ -22,6 +22,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in the dataset folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -34,24 +35,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def amenities(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed amenity records: the largest table."""
     return read_table(spark, root, "amenities")
 
 
 def amenity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Preset category groups (entertainment, transport, schools, convenience)."""
     return read_table(spark, root, "amenity_groups")
 
 
 def rating_places(spark: SparkSession, root: str) -> DataFrame:
+    """A rating provider's places."""
     return read_table(spark, root, "rating_places")
 
 
 def probes(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered probe locations."""
     return read_table(spark, root, "probes")
 
 
 def map_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The map export, one top-level XML element per line."""
     return read_table(spark, root, "map_lines")
 
 
 def map_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Whole small XML map extracts."""
     return read_table(spark, root, "map_documents")
