@@ -53,6 +53,17 @@ def period_counts(df: DataFrame, period: str, keys: Sequence[str] = (), ts: str
     return out
 
 
+def group_means(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Mean and number of non-NULL, non-NaN ``value`` per group."""
+    v = F.when(F.col(value).isNotNull() & ~F.isnan(value), F.col(value))
+    return df.groupBy(group).agg(F.avg(v).alias("mean"), F.count(v).alias("n"))
+
+
+def rank_by_score(df: DataFrame, score: str = "score", key: str = "node_id") -> DataFrame:
+    """All rows, best score first, ties by ``key``: a range-partitioned sort."""
+    return df.orderBy(F.desc(score), F.asc(key))
+
+
 def grid_density(df: DataFrame, cell_deg: float, by: Sequence[str] = ()) -> DataFrame:
     """Points per grid cell (floor of degrees / cell size) and grouping keys."""
     return (df.groupBy(*by, grid_cell("lat", cell_deg).alias("cell_lat"), grid_cell("lon", cell_deg).alias("cell_lon"))

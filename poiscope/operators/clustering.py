@@ -18,13 +18,15 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 @dataclass
 class Clustering:
-    """Rows with their cluster, and one row per cluster with its centre and size."""
+    """Rows with their cluster and centre, and one row per cluster with its
+    centre and size.  Clusters are numbered from 0 by ascending centre
+    coordinates, in the order the features were given."""
     assignments: DataFrame
     centres: DataFrame
 
@@ -92,3 +94,57 @@ def label_rows(df: DataFrame, features: Sequence[str], centres: list[tuple[float
                cluster_col: str = "cluster") -> DataFrame:
     """Add the index of the nearest centre to every row."""
     return df.withColumn(cluster_col, nearest_centre([F.col(f) for f in features], centres).cast("int"))
+
+
+def cluster_points(df: DataFrame, k: int, features: Sequence[str] = ("lat", "lon"), scale: bool = False,
+                   seed: int = 42, cluster_col: str = "cluster",
+                   centre_cols: Sequence[str] = ("center_lat", "center_lon")) -> Clustering:
+    """k-means fixed point of the rows on ``features``; with ``scale`` each
+    feature is first rescaled to [0, 1] over the rows (0.5 when constant).
+
+    Centres are reported in the original units as the mean of each cluster's
+    rows, which is exact for the affine rescaling.  The input is materialised
+    once so the fit and the labelling read it instead of the source.
+    """
+    from poiscope.session import materialize
+
+    spark = df.sparkSession
+    feats = list(features)
+    rows = materialize(df)
+    fit_cols = feats
+    if scale:
+        aggs = []
+        for f in feats:
+            aggs += [F.min(f).alias(f"{f}_lo"), F.max(f).alias(f"{f}_hi")]
+        rng = rows.agg(*aggs).first()
+        scaled = []
+        for f in feats:
+            lo, hi = rng[f"{f}_lo"], rng[f"{f}_hi"]
+            if lo is None:
+                expr = F.lit(None).cast("double")
+            elif hi == lo:
+                expr = F.lit(0.5)
+            else:
+                expr = (F.col(f) - F.lit(lo)) / F.lit(hi - lo)
+            scaled.append(expr.alias(f"_s_{f}"))
+        rows = rows.select("*", *scaled)
+        fit_cols = [f"_s_{f}" for f in feats]
+    centres = kmeans(rows, fit_cols, k, seed)
+    out_schema = f"{cluster_col} int, " + ", ".join(f"{c} double" for c in centre_cols) + ", n_points bigint"
+    if not centres:
+        empty = rows.limit(0).select(*df.columns, F.lit(None).cast("int").alias(cluster_col),
+                                     *[F.lit(None).cast("double").alias(c) for c in centre_cols])
+        return Clustering(empty, spark.createDataFrame([], out_schema))
+    present = F.lit(True)
+    for c in fit_cols:
+        present = present & F.col(c).isNotNull()
+    valid = rows.filter(present)
+    labelled = label_rows(valid, fit_cols, centres, "_k")
+    sizes = labelled.groupBy("_k").agg(*[F.avg(f).alias(c) for f, c in zip(feats, centre_cols)],
+                                       F.count(F.lit(1)).alias("n_points"))
+    # At most k rows: numbering them with a global window is cheap.
+    order = Window.orderBy(*centre_cols)
+    sizes = sizes.withColumn(cluster_col, (F.row_number().over(order) - 1).cast("int"))
+    assignments = (labelled.join(sizes.select("_k", cluster_col, *centre_cols), on="_k")
+                           .select(*df.columns, cluster_col, *centre_cols))
+    return Clustering(assignments, sizes.select(cluster_col, *centre_cols, "n_points"))

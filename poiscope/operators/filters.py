@@ -48,6 +48,11 @@ def of_category(df: DataFrame, value: str, column: str = "amenity") -> DataFrame
     return df.filter(F.col(column) == F.lit(value))
 
 
+def with_tag(df: DataFrame, key: str = "amenity", tags: str = "tags") -> DataFrame:
+    """Rows whose tag map holds ``key``, whatever its value."""
+    return df.filter(F.coalesce(F.map_contains_key(F.col(tags), F.lit(key)), F.lit(False)))
+
+
 def has_tags(tags="tags") -> Column:
     """At least one remaining tag; NULL tags count as none.  Works for both
     tag lists and tag maps."""

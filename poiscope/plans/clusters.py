@@ -8,31 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscope.functions.text import name_key
-from poiscope.operators.clustering import kmeans, label_rows, ordered_centres
+from poiscope.operators.clustering import cluster_points
 from poiscope.plans.common import regional_amenities, regional_group
 from poiscope.presets import CHAINS, COMMUTER_ZONES, ENTERTAINMENT_HUBS, FAST_FOOD_CLUSTERS
-from poiscope.session import materialize
 
 
 def cluster_degrees(rows: DataFrame, k: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """k-means on (lat, lon) in degrees.  Returns (rows with cluster and centre,
     centres with sizes), clusters numbered by ascending (center_lat, center_lon)."""
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    centres = ordered_centres(kmeans(rows, ["lat", "lon"], k, seed), [0, 1])
-    if not centres:
-        empty_rows = rows.limit(0).select(*rows.columns, F.lit(None).cast("int").alias("cluster"),
-                                          F.lit(None).cast("double").alias("center_lat"),
-                                          F.lit(None).cast("double").alias("center_lon"))
-        empty_centres = spark.createDataFrame([], "cluster int, center_lat double, center_lon double, n_points bigint")
-        return empty_rows, empty_centres
-    labelled = label_rows(rows.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()), ["lat", "lon"], centres)
-    lat_arr = F.array(*[F.lit(c[0]) for c in centres])
-    lon_arr = F.array(*[F.lit(c[1]) for c in centres])
-    labelled = labelled.select("*", F.element_at(lat_arr, F.col("cluster") + 1).alias("center_lat"),
-                               F.element_at(lon_arr, F.col("cluster") + 1).alias("center_lon"))
-    sizes = labelled.groupBy("cluster", "center_lat", "center_lon").agg(F.count(F.lit(1)).alias("n_points"))
-    return labelled, sizes
+    c = cluster_points(rows, k, ["lat", "lon"], seed=seed)
+    return c.assignments, c.centres
 
 
 def _fast_food_groups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -83,35 +68,20 @@ def commuter_zoning(rows: DataFrame, k: int, seed: int = 42) -> tuple[DataFrame,
     """k-means on (lon, lat) each rescaled to [0, 1] over the rows (0.5 for a
     constant axis).  Centres are reported in degrees, as the mean position of
     each zone's rows; zones are numbered by ascending (center_lat, center_lon)."""
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    rng = rows.agg(F.min("lon").alias("x0"), F.max("lon").alias("x1"),
-                   F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
-
-    def scaled(c: str, lo, hi):
-        if lo is None:
-            return F.lit(None).cast("double")
-        if hi == lo:
-            return F.lit(0.5)
-        return (F.col(c) - F.lit(lo)) / F.lit(hi - lo)
-
-    feats = rows.select("*", scaled("lon", rng["x0"], rng["x1"]).alias("_sx"),
-                        scaled("lat", rng["y0"], rng["y1"]).alias("_sy"))
-    centres = kmeans(feats, ["_sx", "_sy"], k, seed)
-    if not centres:
-        return (rows.limit(0).select(*rows.columns, F.lit(None).cast("int").alias("zone"),
-                                     F.lit(None).cast("double").alias("center_lat"),
-                                     F.lit(None).cast("double").alias("center_lon")),
-                spark.createDataFrame([], "zone int, center_lat double, center_lon double, n_points bigint"))
-    labelled = label_rows(feats.filter(F.col("_sx").isNotNull() & F.col("_sy").isNotNull()),
-                          ["_sx", "_sy"], centres, "_z")
-    sizes = labelled.groupBy("_z").agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
-                                       F.count(F.lit(1)).alias("n_points"))
-    # The centre table has at most k rows, so numbering it with a global window is cheap.
+    c = cluster_points(rows.select("*"), k, ["lon", "lat"], scale=True, seed=seed, cluster_col="zone",
+                       centre_cols=["center_lon", "center_lat"])
+    order = ["zone", "center_lat", "center_lon", "n_points"]
+    renumbered = _renumber_by_lat(c.centres)
+    assignments = (c.assignments.drop("center_lat", "center_lon").withColumnRenamed("zone", "_z")
+                   .join(renumbered.select(F.col("_z"), "zone", "center_lat", "center_lon"), on="_z").drop("_z"))
+    return assignments, renumbered.select(*order)
+
+
+def _renumber_by_lat(centres: DataFrame) -> DataFrame:
+    """Renumber at most k centres by ascending (center_lat, center_lon)."""
     from pyspark.sql import Window
-    sizes = sizes.withColumn("zone", (F.row_number().over(Window.orderBy("center_lat", "center_lon")) - 1).cast("int"))
-    labelled = labelled.join(sizes.select("_z", "zone", "center_lat", "center_lon"), on="_z").drop("_z", "_sx", "_sy")
-    return labelled, sizes.drop("_z")
+    w = Window.orderBy("center_lat", "center_lon")
+    return centres.withColumnRenamed("zone", "_z").withColumn("zone", (F.row_number().over(w) - 1).cast("int"))
 
 
 def _zones(spark: SparkSession, root: str, k: int) -> tuple[DataFrame, DataFrame]:
