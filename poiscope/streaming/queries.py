@@ -53,3 +53,10 @@ def stream_fuel_accessibility(spark: SparkSession, root: str) -> DataFrame:
     """Fuel-station scores maintained by a streaming run over the amenity table."""
     return _run(spark, "stream-fuel", jobs.start_fuel_accessibility, jobs.read_fuel_accessibility,
                 stream_table(spark, root, "amenities"), tables.amenity_groups(spark, root))
+
+
+def stream_places_near_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Places near probes maintained by a streaming run over the amenity table."""
+    return _run(spark, "stream-probes", jobs.start_places_near_probes, jobs.read_places_near_probes,
+                stream_table(spark, root, "amenities"), tables.amenity_groups(spark, root),
+                tables.probes(spark, root))
