@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poiscope.functions.calendar import month_label, utc_day, utc_month_start
+from poiscope.functions.calendar import utc_day, utc_month_start
 from poiscope.functions.geo import grid_cell
 
 

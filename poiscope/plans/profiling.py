@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscope import tables
-from poiscope.functions.geo import valid_position
 from poiscope.operators.aggregates import nulls_first, nulls_last, survivor
 from poiscope.operators.quality import amenity_violation
 from poiscope.schema import AMENITY_COLUMNS
