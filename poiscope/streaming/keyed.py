@@ -1,11 +1,16 @@
 """Keyed result tables maintained by streaming aggregations.
 
 A stateful aggregation in update mode emits, per micro-batch, the keys whose
-value changed.  Each batch's changes are appended with their batch id, and
-the table's current state is the row of the latest batch per key.  A batch
-that is replayed after a failure recomputes the same changes from the same
-committed state and offsets, so appending it again only adds identical rows:
-the table ends the same as an uninterrupted run, and nothing is deleted.
+value changed.  Each batch's changes are appended in a partition named after
+its batch id, and the table's current state is the row of the latest batch
+per key.  A batch that is replayed after a failure recomputes the same
+changes from the same committed state and offsets, so appending it again only
+adds identical rows: the table ends the same as an uninterrupted run, and
+nothing is deleted.
+
+``compact_keyed`` writes the current state as a snapshot folder named after
+the last batch it covers; readers then combine the newest snapshot with only
+the later batch partitions, so reads stay proportional to the live keys.
 """
 
 from __future__ import annotations
@@ -30,7 +35,8 @@ def start_keyed_updates(agg: DataFrame, output: str, checkpoint: str, trigger: d
     """Run a streaming aggregation, appending each batch's changed keys."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
+        (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+              .write.mode("append").partitionBy(BATCH_ID).parquet(output))
 
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     if name:
@@ -46,10 +52,50 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def read_keyed(spark: SparkSession, output: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Current state of a keyed table: the latest batch's row per key."""
+def _snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:
+    """Batch ids covered by the snapshots under ``snapshot_root`` (a folder listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshot_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_keyed(spark: SparkSession, output: str, keys: Sequence[str], schema: T.StructType,
+               snapshot_root: str | None = None) -> DataFrame:
+    """Current state of a keyed table: the latest batch's row per key, starting
+    from the newest complete snapshot when ``snapshot_root`` is given."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
     changes = read_optional(spark, output, full)
+    covered = _snapshots(spark, snapshot_root) if snapshot_root else []
+    if covered:
+        upto = covered[-1]
+        snap = spark.read.schema(schema).parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+        changes = (snap.withColumn(BATCH_ID, F.lit(upto).cast("long"))
+                       .unionByName(changes.filter(F.col(BATCH_ID) > F.lit(upto))))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH_ID))
     return changes.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_keyed(spark: SparkSession, output: str, keys: Sequence[str], schema: T.StructType,
+                  snapshot_root: str) -> str | None:
+    """Write the current state as ``snapshot_root/upto=<last batch>`` and
+    return its path (None when there is nothing newer to compact).  Earlier
+    snapshots and change partitions are left in place."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    last = read_optional(spark, output, full).agg(F.max(BATCH_ID)).first()[0]
+    covered = _snapshots(spark, snapshot_root)
+    if last is None or (covered and covered[-1] >= last):
+        return None
+    state = read_keyed(spark, output, keys, schema, snapshot_root)
+    target = f"{snapshot_root.rstrip('/')}/upto={last}"
+    state.write.mode("errorifexists").parquet(target)
+    return target
