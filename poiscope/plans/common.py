@@ -1,4 +1,5 @@
-"""Inputs shared by the analyses, and SQL fragments of their reference queries."""
+"""Inputs shared by the analyses, and SQL fragments of the statements that
+state their expected results."""
 
 from __future__ import annotations
 
@@ -18,7 +19,7 @@ def regional_group(spark: SparkSession, root: str, group_name: str) -> DataFrame
     return in_group(regional_amenities(spark, root), tables.amenity_groups(spark, root), group_name)
 
 
-# SQL fragments (DuckDB dialect) used by the reference queries of the analyses.
+# SQL fragments (DuckDB dialect) of the expected-result statements.
 # NaN is tested through its text form: DuckDB may fold isnan() to false from
 # Parquet column statistics, which do not record NaN.
 SQL_IN_REGION = ("lat > 49 AND lat < 49.5 AND lon > -123.5 AND lon < -122 "

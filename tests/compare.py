@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL, order-insensitively."""
+"""Comparing a Spark result with its expected-result SQL in DuckDB, order-insensitively."""
 
 from __future__ import annotations
 
