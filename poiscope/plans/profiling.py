@@ -78,10 +78,14 @@ def quarantine_job(spark: SparkSession, root: str, valid_output: str, quarantine
 
 
 def tag_key_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per tag key: rows carrying it and distinct values it takes (exact compare)."""
-    pairs = tables.amenities(spark, root).select(F.explode("tags").alias("t")).select("t.k", "t.v")
-    return pairs.groupBy(F.col("k").alias("tag_key")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("v").alias("n_values"))
+    """Per tag key: rows carrying it and distinct values it takes (exact
+    compare).  A row counts once per key even if it repeats the key."""
+    rows = tables.amenities(spark, root).select("tags")
+    pairs = rows.select(F.posexplode("tags").alias("_pos", "t"),
+                        F.transform("tags", lambda x: x["k"]).alias("_keys"))
+    first = F.array_position("_keys", F.col("t.k")) == F.col("_pos") + 1
+    return pairs.groupBy(F.col("t.k").alias("tag_key")).agg(
+        F.count(F.when(first, F.lit(1))).alias("n_rows"), F.count_distinct("t.v").alias("n_values"))
 
 
 LATEST_AMENITY_VERSIONS_SQL = """
@@ -112,6 +116,6 @@ SELECT node_id, lat, lon, timestamp, amenity, reason FROM (
 """
 
 TAG_KEY_COUNTS_SQL = """
-SELECT t.k AS tag_key, count(*) AS n_rows, count(DISTINCT t.v) AS n_values
-FROM (SELECT unnest(tags) AS t FROM amenities) GROUP BY 1
+SELECT t.k AS tag_key, count(DISTINCT rid) AS n_rows, count(DISTINCT t.v) AS n_values
+FROM (SELECT row_number() OVER () AS rid, unnest(tags) AS t FROM amenities) GROUP BY 1
 """

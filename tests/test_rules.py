@@ -147,3 +147,14 @@ def test_frequent_items_meet_their_guarantee(spark, partitions):
             assert x not in got
     for x, est in got.items():
         assert abs(est - exact[x]) <= 0.001 * n
+
+
+def test_tag_key_counts_count_a_row_once_per_key(spark):
+    import os
+    import tempfile
+    from poiscope.plans.profiling import tag_key_counts
+    root = tempfile.mkdtemp(prefix="run-")
+    df = spark.createDataFrame([(1, [("a", "1"), ("a", "2"), ("b", "")]), (2, [("a", "1")]), (3, None), (4, [])],
+                               "node_id long, tags array<struct<k:string,v:string>>")
+    df.write.parquet(os.path.join(root, "amenities.parquet"))
+    assert sorted(tuple(r) for r in tag_key_counts(spark, root).collect()) == [("a", 2, 2), ("b", 1, 1)]
