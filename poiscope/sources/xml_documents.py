@@ -35,15 +35,23 @@ PARSED_ROWS = T.StructType([
     *[T.StructField(a, T.StringType()) for a in _ATTRIBUTES],
     T.StructField("tag_k", T.ArrayType(T.StringType())),
     T.StructField("tag_v", T.ArrayType(T.StringType())),
+    T.StructField("reason", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
 
 DOCUMENT_STATUS = "_document"
 
+# Parser errors that mean the text stopped before the document was complete.
+_CUT_OFF = {expat.errors.codes[m] for m in (expat.errors.XML_ERROR_NO_ELEMENTS, expat.errors.XML_ERROR_UNCLOSED_TOKEN,
+                                            expat.errors.XML_ERROR_PARTIAL_CHAR,
+                                            expat.errors.XML_ERROR_UNCLOSED_CDATA_SECTION)}
 
-def split_document(text: str) -> tuple[list[tuple[str, dict, list]], str | None]:
+
+def split_document(text: str) -> tuple[list[tuple[str, dict, list]], str | None, str | None]:
     """Depth-1 elements of a document as ``(name, attributes, tags)`` in order,
-    and the parse error (None for a well-formed document)."""
+    the quarantine reason (``truncated`` when the text ends before the
+    document does, ``malformed`` for any other error, None when well formed)
+    and the parser's message."""
     elements: list[tuple[str, dict, list]] = []
     state = {"depth": 0, "current": None}
 
@@ -65,32 +73,32 @@ def split_document(text: str) -> tuple[list[tuple[str, dict, list]], str | None]
     parser.EndElementHandler = end
     try:
         parser.Parse(text, True)
-        return elements, None
+        return elements, None, None
     except expat.ExpatError as err:
-        return elements, str(err)
+        return elements, "truncated" if err.code in _CUT_OFF else "malformed", str(err)
 
 
 def _explode_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for name, text in zip(pdf["doc_name"], pdf["xml"]):
-            elements, error = split_document(text if isinstance(text, str) else "")
+            elements, reason, error = split_document(text if isinstance(text, str) else "")
             for i, (kind, attrs, tags) in enumerate(elements):
                 rows.append((name, i, kind, attrs.get("id"), attrs.get("lat"), attrs.get("lon"),
-                             attrs.get("timestamp"), [k for k, _ in tags], [v for _, v in tags], None))
-            rows.append((name, -1, DOCUMENT_STATUS, None, None, None, None, [], [], error))
+                             attrs.get("timestamp"), [k for k, _ in tags], [v for _, v in tags], None, None))
+            rows.append((name, -1, DOCUMENT_STATUS, None, None, None, None, [], [], reason, error))
         yield pd.DataFrame(rows, columns=[f.name for f in PARSED_ROWS.fields])
 
 
 def document_elements(documents: DataFrame) -> DataFrame:
     """One row per depth-1 element of each document (``kind`` is the element
-    name), plus one ``_document`` status row per document carrying the parse
-    error or NULL."""
+    name), plus one ``_document`` status row per document carrying the
+    quarantine reason and parser message, or NULLs."""
     flat = documents.select("doc_name", "xml").mapInPandas(_explode_documents, PARSED_ROWS)
     tags = F.transform(F.arrays_zip("tag_k", "tag_v"),
                        lambda t: F.struct(t["tag_k"].alias("_k"), t["tag_v"].alias("_v")))
     raw = F.struct(*[F.col(a) for a in _ATTRIBUTES], tags.cast(T.ArrayType(RAW_TAG)).alias("tag"))
-    return flat.select("doc_name", "element_no", "kind", raw.alias("_x"), "error")
+    return flat.select("doc_name", "element_no", "kind", raw.alias("_x"), "reason", "error")
 
 
 def read_map_xml(spark, path: str, row_tag: str = "node", schema: T.StructType | None = None) -> DataFrame:
