@@ -44,12 +44,12 @@ def test_calendar_periods_are_utc_in_any_session_zone(spark, zone):
 
 def test_edit_time_formats(spark):
     texts = ["2009-06-02T06:58:44+05:00", "2009-02-01T09:09:13.885Z", "2009-02-01T09:09:13Z", "yesterday", "",
-             None, "2009-02-01T09:09:13"]
+             None, "2009-02-01T09:09:13", "2012-13-01T00:00:00Z", "2013-02-30T00:00:00Z"]
     df = spark.createDataFrame([(t,) for t in texts], "s string").select(F.unix_seconds(edit_time("s")).alias("u"))
     got = [r.u for r in df.collect()]
     base = int(datetime.datetime(2009, 2, 1, 9, 9, 13, tzinfo=datetime.timezone.utc).timestamp())
     assert got == [int(datetime.datetime(2009, 6, 2, 1, 58, 44, tzinfo=datetime.timezone.utc).timestamp()),
-                   base, base, None, None, None, base]
+                   base, base, None, None, None, base, None, None]
 
 
 def test_rating_match_prefers_priority_then_distance_then_id(spark):
