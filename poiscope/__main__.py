@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import argparse
 
+from poiscope import tables
 from poiscope.plans import extraction, fuel, profiling, proximity, ratings, regional
 from poiscope.session import build_session
+from poiscope.sources.writers import write_clustered_by_position
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,6 +56,11 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--data", required=True)
         s.add_argument("--out", required=True)
 
+    s = sub.add_parser("cluster-amenities", help="rewrite the amenity table clustered by position")
+    s.add_argument("--data", required=True)
+    s.add_argument("--out", required=True, help="folder for the clustered amenities.parquet")
+    s.add_argument("--cell-deg", type=float, default=1.0)
+
     s = sub.add_parser("validate", help="split amenities into validated rows and a quarantine")
     s.add_argument("--data", required=True)
     s.add_argument("--out", required=True)
@@ -84,6 +91,9 @@ def main(argv: list[str] | None = None) -> None:
         extraction.extract_documents_job(spark, spark.read.parquet(args.documents), args.out, args.quarantine)
     elif args.job == "extract-and-split":
         extraction.extract_and_split_job(spark, args.lines, args.groups, args.out, args.strict, args.text)
+    elif args.job == "cluster-amenities":
+        write_clustered_by_position(tables.amenities(spark, args.data), tables.table_path(args.out, "amenities"),
+                                    args.cell_deg)
     elif args.job == "validate":
         profiling.quarantine_job(spark, args.data, args.out, args.quarantine)
     else:
