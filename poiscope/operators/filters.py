@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from poiscope.functions.text import name_key
 from poiscope.presets import REGION
@@ -59,9 +60,19 @@ def has_tags(tags="tags") -> Column:
     return F.coalesce(F.size(F.col(tags) if isinstance(tags, str) else tags) > 0, F.lit(False))
 
 
+def nonempty_tags(df: DataFrame, tags: str = "tags") -> Column:
+    """At least one remaining tag; NULL tags count as none.  For a tag list
+    only the keys are referenced, so the scan can skip the values (which may
+    be long free text)."""
+    dtype = df.schema[tags].dataType
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+        return F.coalesce(F.size(F.col(tags)[dtype.elementType.fieldNames()[0]]) > 0, F.lit(False))
+    return has_tags(tags)
+
+
 def with_extra_tags(df: DataFrame) -> DataFrame:
     """Rows with at least one remaining tag."""
-    return df.filter(has_tags("tags"))
+    return df.filter(nonempty_tags(df, "tags"))
 
 
 def named(df: DataFrame) -> DataFrame:

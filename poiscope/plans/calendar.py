@@ -13,7 +13,7 @@ from poiscope import tables
 from poiscope.functions.calendar import day_type, weekday
 from poiscope.functions.text import name_key
 from poiscope.operators.aggregates import period_counts
-from poiscope.operators.filters import has_tags, with_time
+from poiscope.operators.filters import nonempty_tags, with_time
 from poiscope.plans.common import SQL_IN_REGION, regional_amenities
 from poiscope.presets import BIKE_MONTH_MIN_EDITS, CHAINS
 
@@ -21,7 +21,7 @@ from poiscope.presets import BIKE_MONTH_MIN_EDITS, CHAINS
 def bike_rows(spark: SparkSession, root: str) -> DataFrame:
     """Regional bicycle parking with at least one tag and a known edit time."""
     reg = regional_amenities(spark, root)
-    return with_time(reg.filter((F.col("amenity") == "bicycle_parking") & has_tags("tags")))
+    return with_time(reg.filter((F.col("amenity") == "bicycle_parking") & nonempty_tags(reg)))
 
 
 def bike_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
