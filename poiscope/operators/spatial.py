@@ -128,6 +128,10 @@ def count_nearby(anchors: DataFrame, others: DataFrame, radius_km: float, *,
     get 0.  The count depends only on the anchor's position, so it is computed
     once per distinct position and joined back."""
     counts = nearby_counts(anchors, others, radius_km, lat=lat, lon=lon, count_col="_n")
-    return (anchors.join(counts, on=[lat, lon], how="left")
-                   .withColumn(count_col, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint"))
-                   .drop("_n"))
+    usable = valid_position(lat, lon)
+    # Anchors without a valid position score 0 without entering the join,
+    # where their NULL keys would all land in one shuffle partition.
+    scored = (anchors.filter(usable).join(counts, on=[lat, lon], how="left")
+                     .withColumn(count_col, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")).drop("_n"))
+    unscored = anchors.filter(~usable | usable.isNull()).withColumn(count_col, F.lit(0).cast("bigint"))
+    return scored.unionByName(unscored.select(*scored.columns))
