@@ -61,19 +61,25 @@ def cell_size_km(radius_km: float) -> float:
 NEIGHBOUR_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
-def reachable_offsets(radius_km: float, lower=("_lx", "_ly", "_lz")) -> Column:
+def reachable_offsets(radius_km: float, lower=("_lx", "_ly", "_lz"), forward_only: bool = False) -> Column:
     """Offsets ``(dx, dy, dz)`` of the cells that the search ball around a
     point touches, given the point's distance to the lower face of its cell
     on each axis: its own cell, a neighbour across a face closer than the
     radius, and edge or corner neighbours whose squared face distances sum to
     at most the squared radius.  About 7 cells on average instead of 27, so
-    the replicated side of a distance join shuffles about four times less."""
+    the replicated side of a distance join shuffles about four times less.
+
+    With ``forward_only`` only the own cell and offsets after (0, 0, 0) in
+    lexicographic order are kept: in a self-join every pair of neighbouring
+    cells then meets once, from whichever side sees the other as forward."""
     size = cell_size_km(radius_km)
     r2 = reach_km(radius_km) ** 2
     lo = [_col(c) for c in lower]
     hi = [F.lit(size) - c for c in lo]
     cands = []
     for off in NEIGHBOUR_OFFSETS:
+        if forward_only and off < (0, 0, 0):
+            continue
         d2 = F.lit(0.0)
         for axis, o in enumerate(off):
             if o == -1:

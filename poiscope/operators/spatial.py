@@ -48,14 +48,17 @@ def _with_cell(df: DataFrame, radius_km: float, lat: str, lon: str, faces: bool
     return out.select(*cols, *_CELL, *extra)
 
 
-def _exploded(df: DataFrame, radius_km: float) -> DataFrame:
+def _exploded(df: DataFrame, radius_km: float, forward_only: bool = False, home: bool = False) -> DataFrame:
+    """Replicate rows to the cells their search balls touch; with ``home``,
+    flag the copy that stays in the row's own cell."""
     cols = [c for c in df.columns if c not in _CELL and c not in _LOWER]
-    o = F.explode(reachable_offsets(radius_km, _LOWER)).alias("_o")
+    o = F.explode(reachable_offsets(radius_km, _LOWER, forward_only)).alias("_o")
+    flag = [((F.col("_o.dx") == 0) & (F.col("_o.dy") == 0) & (F.col("_o.dz") == 0)).alias("_home")] if home else []
     return (df.select(*cols, *_CELL, o)
               .select(*cols,
                       (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
                       (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-                      (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
+                      (F.col("_cz") + F.col("_o.dz")).alias("_cz"), *flag))
 
 
 def radius_join(left: DataFrame, right: DataFrame, radius_km: float, *,
@@ -91,6 +94,33 @@ def radius_join(left: DataFrame, right: DataFrame, radius_km: float, *,
     return measured.filter(close & (F.col("_part") >= 0)).drop("_part")
 
 
+def self_radius_pairs(df: DataFrame, radius_km: float, id_col: str, *, lat: str = "lat", lon: str = "lon",
+                      keys: Sequence[str] = (), dist_col: str = "dist") -> DataFrame:
+    """Unordered pairs of rows of one DataFrame closer than ``radius_km`` and
+    equal on ``keys``, as ``(<id>_a, <id>_b, *keys, dist)`` with
+    ``<id>_a < <id>_b``; rows sharing an id never pair.
+
+    Each row is replicated only to its own cell and the forward half of the
+    cells its search ball touches (about 4 copies instead of 7): a pair in
+    two different cells meets once, through whichever row sees the other's
+    cell as forward, and a pair within one cell is kept in one order only.
+    Several rows per id may still yield the same id pair more than once;
+    callers aggregate per pair.
+    """
+    a_id, b_id = f"{id_col}_a", f"{id_col}_b"
+    left = df.select(F.col(id_col).alias("_ida"), *keys, F.col(lat).alias("_alat"), F.col(lon).alias("_alon"))
+    right = df.select(F.col(id_col).alias("_idb"), *keys, F.col(lat).alias("_blat"), F.col(lon).alias("_blon"))
+    lc = _exploded(_with_cell(left, radius_km, "_alat", "_alon", faces=True), radius_km,
+                   forward_only=True, home=True)
+    rc = _with_cell(right, radius_km, "_blat", "_blon")
+    joined = lc.join(rc, on=[*_CELL, *keys], how="inner").filter(
+        (F.col("_ida") != F.col("_idb")) & (~F.col("_home") | (F.col("_ida") < F.col("_idb"))))
+    measured = joined.select(F.least("_ida", "_idb").alias(a_id), F.greatest("_ida", "_idb").alias(b_id), *keys,
+                             distance_km("_alat", "_alon", "_blat", "_blon").alias(dist_col),
+                             F.spark_partition_id().alias("_part"))
+    return measured.filter((F.col(dist_col) < F.lit(radius_km)) & (F.col("_part") >= 0)).drop("_part")
+
+
 def weighted_positions(df: DataFrame, lat: str = "lat", lon: str = "lon", weight: str = "_w") -> DataFrame:
     """Collapse rows at one exact position into a single row with a count.
     Aggregated map-side before the shuffle, so hot positions cost one row."""

@@ -10,7 +10,7 @@ from poiscope import tables
 from poiscope.functions.geo import valid_position
 from poiscope.functions.text import name_key
 from poiscope.operators.aggregates import nulls_last, survivor
-from poiscope.operators.spatial import count_nearby, radius_join
+from poiscope.operators.spatial import count_nearby, radius_join, self_radius_pairs
 from poiscope.plans.common import SQL_IN_REGION, regional_group, sql_haversine
 from poiscope.presets import PLACE_MATCH_RADIUS_KM
 from poiscope.sources.writers import write_jsonl
@@ -70,17 +70,12 @@ def probe_match_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(rows: DataFrame, radius_km: float = PLACE_MATCH_RADIUS_KM) -> DataFrame:
     """Pairs of distinct nodes with the same category and case-folded name
     closer than the radius, ``node_id_a < node_id_b``, with their least
-    distance.  Repeated rows are collapsed before the join; the equi-join key
-    is (category, name, cell), so only same-name neighbours meet."""
+    distance.  Repeated rows are collapsed before the self-join, whose
+    equi-join key is (category, name, cell), so only same-name neighbours
+    meet, each pair of cells once."""
     base = (rows.filter(valid_position("lat", "lon") & F.col("name").isNotNull() & (F.col("name") != ""))
                 .select("node_id", "amenity", name_key("name").alias("_nk"), "lat", "lon").distinct())
-    a = base.select(F.col("node_id").alias("node_id_a"), "amenity", "_nk",
-                    F.col("lat").alias("_alat"), F.col("lon").alias("_alon"))
-    b = base.select(F.col("node_id").alias("node_id_b"), "amenity", "_nk",
-                    F.col("lat").alias("_blat"), F.col("lon").alias("_blon"))
-    pairs = radius_join(a, b, radius_km, left_lat="_alat", left_lon="_alon", right_lat="_blat",
-                        right_lon="_blon", keys=["amenity", "_nk"], explode="left")
-    pairs = pairs.filter(F.col("node_id_a") < F.col("node_id_b"))
+    pairs = self_radius_pairs(base, radius_km, "node_id", keys=["amenity", "_nk"])
     return pairs.groupBy("node_id_a", "node_id_b", "amenity").agg(F.min("dist").alias("dist"))
 
 

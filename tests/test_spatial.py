@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscope.functions.geo import distance_km
-from poiscope.operators.spatial import count_nearby, radius_join
+from poiscope.operators.spatial import count_nearby, radius_join, self_radius_pairs
 from poiscope.plans import fuel, proximity, ratings
 
 
@@ -105,3 +105,14 @@ def test_region_filter_and_pruning_reach_the_scan(spark, small):
     for pushed in ("GreaterThan(lat,49.0)", "LessThan(lat,49.5)", "GreaterThan(lon,-123.5)", "LessThan(lon,-122.0)"):
         assert pushed in plan
     assert "ReadSchema: struct<node_id:bigint,lat:double,lon:double,amenity:string,name:string>" in plan
+
+
+@pytest.mark.parametrize("seed,radius", [(4, 0.05), (5, 0.2)])
+def test_self_pairs_equal_brute_force(spark, seed, radius):
+    pts = points(seed, 250) + [(900, 10.0, 179.9999), (901, 10.0, -179.9999), (902, 90.0, 10.0)]
+    df = spark.createDataFrame(pts, "id long, lat double, lon double")
+    got = self_radius_pairs(df, radius, "id").collect()
+    got_pairs = {(r.id_a, r.id_b) for r in got}
+    assert len(got) == len(got_pairs)
+    expected = {(min(a, b), max(a, b)) for a, b in brute(pts, pts, radius) if a != b}
+    assert got_pairs == expected
