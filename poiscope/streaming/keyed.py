@@ -52,7 +52,7 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def _snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:
+def snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:
     """Batch ids covered by the snapshots under ``snapshot_root`` (a folder listing)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(snapshot_root)
@@ -74,7 +74,7 @@ def read_keyed(spark: SparkSession, output: str, keys: Sequence[str], schema: T.
     from the newest complete snapshot when ``snapshot_root`` is given."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
     changes = read_optional(spark, output, full)
-    covered = _snapshots(spark, snapshot_root) if snapshot_root else []
+    covered = snapshots(spark, snapshot_root) if snapshot_root else []
     if covered:
         upto = covered[-1]
         snap = spark.read.schema(schema).parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
@@ -92,7 +92,7 @@ def compact_keyed(spark: SparkSession, output: str, keys: Sequence[str], schema:
     snapshots and change partitions are left in place."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
     last = read_optional(spark, output, full).agg(F.max(BATCH_ID)).first()[0]
-    covered = _snapshots(spark, snapshot_root)
+    covered = snapshots(spark, snapshot_root)
     if last is None or (covered and covered[-1] >= last):
         return None
     state = read_keyed(spark, output, keys, schema, snapshot_root)
