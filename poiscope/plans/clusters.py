@@ -32,7 +32,8 @@ def _fast_food_results(spark: SparkSession, root: str, k: int) -> tuple[DataFram
     rows_out, centres_out = None, None
     for grp, df in _fast_food_groups(spark, root).items():
         labelled, sizes = cluster_degrees(df, k)
-        labelled = labelled.select(F.lit(grp).alias("grp"), "node_id", "lat", "lon", "cluster", "center_lat", "center_lon")
+        labelled = labelled.select(F.lit(grp).alias("grp"), "node_id", "lat", "lon", "cluster",
+                                   "center_lat", "center_lon")
         sizes = sizes.select(F.lit(grp).alias("grp"), "cluster", "center_lat", "center_lon", "n_points")
         rows_out = labelled if rows_out is None else rows_out.unionByName(labelled)
         centres_out = sizes if centres_out is None else centres_out.unionByName(sizes)

@@ -100,7 +100,8 @@ DEDUPE_BY_COORDINATES_SQL = """
 SELECT node_id, lat, lon, timestamp, amenity, name FROM (
   SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY timestamp ASC NULLS LAST,
          node_id, amenity, name ASC NULLS LAST) AS rn
-  FROM amenities WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan'))
+  FROM amenities WHERE lat IS NOT NULL AND lon IS NOT NULL
+    AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan'))
 WHERE rn = 1
 """
 

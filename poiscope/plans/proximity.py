@@ -114,7 +114,8 @@ GROUP BY p.probe_id
 
 NEAR_DUPLICATE_PLACES_SQL = f"""
 WITH r AS (SELECT DISTINCT node_id, amenity, lower(name) AS nk, lat, lon FROM amenities
-           WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan')
+           WHERE lat IS NOT NULL AND lon IS NOT NULL
+             AND NOT (lower(CAST(lat AS VARCHAR)) = 'nan') AND NOT (lower(CAST(lon AS VARCHAR)) = 'nan')
              AND name IS NOT NULL AND name <> '')
 SELECT a.node_id AS node_id_a, b.node_id AS node_id_b, a.amenity,
        min({sql_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')}) AS dist

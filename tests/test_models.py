@@ -66,7 +66,8 @@ def test_kmeans_is_a_fixed_point_and_handles_few_points(spark):
     assign = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1)
     for k in range(len(centres)):
         assert centres[k] == pytest.approx(pts[assign == k].mean(0), rel=1e-9)
-    few = spark.createDataFrame([(1, 49.0, -123.0), (2, 49.0, -123.0), (3, 49.1, -123.0)], "node_id long, lat double, lon double")
+    few = spark.createDataFrame([(1, 49.0, -123.0), (2, 49.0, -123.0), (3, 49.1, -123.0)],
+                                "node_id long, lat double, lon double")
     assert len(kmeans(few, ["lat", "lon"], 12)) == 2
     assert kmeans(few.limit(0), ["lat", "lon"], 12) == []
 

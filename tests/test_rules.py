@@ -23,7 +23,8 @@ def test_region_box_is_open_and_drops_nan(spark):
 
 
 def test_named_and_chain_rules(spark):
-    df = spark.createDataFrame([("Subway",), ("SUBWAY",), ("Subway ",), ("null",), ("",), (None,), ("Null",)], "name string")
+    df = spark.createDataFrame([("Subway",), ("SUBWAY",), ("Subway ",), ("null",), ("",), (None,), ("Null",)],
+                               "name string")
     assert sorted(r.name for r in named(df).collect()) == ["", "Null", "SUBWAY", "Subway", "Subway "]
     assert sorted(r.name for r in of_chain(df, "subway").collect()) == ["SUBWAY", "Subway"]
 
