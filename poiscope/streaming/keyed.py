@@ -31,12 +31,22 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_keyed_updates(agg: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                        name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation, appending each batch's changed keys."""
+                        name: str | None = None, compact_every: int | None = None,
+                        keys: Sequence[str] = (), snapshot_root: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregation, appending each batch's changed keys.
+
+    With ``compact_every`` (and the table's ``keys`` and ``snapshot_root``),
+    every that many batches the current state is also written as a snapshot;
+    a replayed batch finds its snapshot already there and skips it."""
+    if compact_every and not (keys and snapshot_root):
+        raise ValueError("compaction needs the table's keys and a snapshot folder")
+    schema = agg.schema
 
     def append(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
               .write.mode("append").partitionBy(BATCH_ID).parquet(output))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_keyed(batch.sparkSession, output, keys, schema, snapshot_root)
 
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     if name:
