@@ -78,3 +78,12 @@ def test_extract_documents_job(spark, small):
     assert spark.read.parquet(os.path.join(root, "docs-parquet")).count() == \
         extraction.extract_amenities_from_documents(spark, small).count()
     assert glob.glob(os.path.join(root, "docs", "part-*.json.gz"))
+
+
+def test_cluster_amenities_rewrites_every_row(spark, small):
+    from poiscope.plans import regional
+    root = tempfile.mkdtemp(prefix="run-")
+    main(["cluster-amenities", "--data", small, "--out", root, "--cell-deg", "0.5"])
+    assert spark.read.parquet(os.path.join(root, "amenities.parquet")).count() == \
+        spark.read.parquet(f"{small}/amenities.parquet").count()
+    assert regional.region_extract(spark, root).count() == regional.region_extract(spark, small).count()
