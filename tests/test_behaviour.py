@@ -68,3 +68,22 @@ def test_centimetre_distances_are_not_rounded_to_zero(spark):
     d = df.select(distance_km("a", "b", "c", "d")).first()[0]
     # 1e-7 degrees of longitude at this latitude is about 7 mm.
     assert 0.000005 < d < 0.00001
+
+
+def test_top_categories_rank_ties_by_code_point_and_keep_100(spark):
+    from poiscope.plans import regional
+    rows = []
+    node = 0
+    # 120 made-up categories, three of them tied at the top count; case and spaces differ.
+    for i in range(120):
+        for _ in range(2 if i >= 3 else 5):
+            node += 1
+            rows.append(row(node, 49.2, -123.1, f"cat{i:03d}"))
+    for name in ("Fast_Food", "fast_food", " cafe"):
+        for _ in range(5):
+            node += 1
+            rows.append(row(node, 49.2, -123.1, name))
+    got = regional.region_top_categories(spark, dataset(spark, rows)).orderBy("rank").collect()
+    assert len(got) == 100 and [r["rank"] for r in got] == list(range(1, 101))
+    assert [r.amenity for r in got[:6]] == [" cafe", "Fast_Food", "cat000", "cat001", "cat002", "fast_food"]
+    assert all(r["count"] == 2 for r in got[6:])
