@@ -18,13 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscope.functions.shipping import ship_by_value
 from poiscope.llm import words as W
 from poiscope.llm.components import components
 from poiscope.llm.storage import saved
 
-ship_by_value(__name__)
-
 HASHES = 128
 #: Hashes compared at a time; two bits of each fill one long.
 BATCH = 32

@@ -13,10 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from poiscope.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
-
 #: Everything but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
