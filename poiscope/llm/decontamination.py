@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from poiscope.llm import words as W
 
@@ -93,9 +93,9 @@ def _occurrences(sets: list, data: bytes) -> Iterator[tuple[int, bytes, set[str]
                     at = data.find(p, at + 1)
 
 
-def _search(shared, text_at: int):
+def _search(shared, text_at: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = shared.value
+        sets = pattern_sets(shared.value, window)
         for batch in batches:
             counts, hits, found = [], [], []
             for _, data, offsets in W.pieces(batch.column(text_at)):
@@ -132,9 +132,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
                       F.array().cast("array<string>").alias("items"))
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        sets = spark.sparkContext.broadcast(pattern_sets([(r["item"] or "", r["text"]) for r in part], window))
-        schema = StructType(out.schema.fields).add("__words", "long").add("__hits", "array<int>").add("__items", "array<string>")
-        out = out.mapInArrow(_search(sets, names.index("text")), schema).select(
+        shared = spark.sparkContext.broadcast([(r["item"] or "", r["text"]) for r in part])
+        schema = StructType([*out.schema.fields]).add("__words", "long").add("__hits", ArrayType(IntegerType())).add("__items", ArrayType(StringType()))
+        out = out.mapInArrow(_search(shared, names.index("text"), window), schema).select(
             *(F.col(f"`{c}`") for c in names), F.col("__words").alias("n_words"),
             F.array_union("hit_words", "__hits").alias("hit_words"), F.array_sort(F.array_union("items", "__items")).alias("items"))
     return out

@@ -85,7 +85,7 @@ def identified(docs: DataFrame, examples: DataFrame) -> DataFrame:
     Whole texts count.  Null texts, and those without a letter, are ``und`` with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(language_filters(examples))
     return docs.mapInArrow(_identify(shared, docs.columns.index("text")),
-                           StructType(docs.schema.fields).add("lang_pred", "string").add("score", "double"))
+                           StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
