@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from poiscope.llm import words as W
 from poiscope.llm.grams import class_counts, grams
+from poiscope.llm.storage import saved
 
 #: Letters that a character can stand for, besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -108,15 +109,16 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     return b
 
 
-def toxicity(docs: DataFrame, examples: DataFrame, fit_rows: int = 20000) -> DataFrame:
+def toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """``docs`` (without its text) with ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5 on.
 
-    ``examples`` has ``text`` and ``toxic`` (0 or 1; others are left out).  The character
-    model and the weights of letter n-grams come from all examples; the regression on
-    top, of five coefficients, from at most about ``fit_rows`` of them, a documented
-    sample.  A null text is scored as an empty one."""
+    ``examples`` has ``text`` and ``toxic`` (0 or 1; others are left out); all of them
+    train the character model, the weights of letter n-grams and the regression on
+    top, and the regression's few numbers for each example reach the driver.  A null
+    text is scored as an empty one."""
     spark = docs.sparkSession
     examples = examples.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").cast("string").alias("label"))
+    examples = saved(examples, "toxicity-examples")
     model = spark.sparkContext.broadcast(character_model(examples))
     clean = examples.mapInArrow(_restore(model), "text string, label string")
     totals = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
@@ -133,15 +135,12 @@ def toxicity(docs: DataFrame, examples: DataFrame, fit_rows: int = 20000) -> Dat
         return (np.log((seen[1] + 4 * rate * 1.0 + 0.2) / (bad + 4)) - np.log((seen[0] + 4 * rate + 0.2 * good / bad) / (good + 4 * good / bad))).astype(np.float32)
 
     halves = spark.sparkContext.broadcast([weights(table[:, 1], 0.5), weights(table[:, 0], 0.5)])
-    share = min(1.0, fit_rows / max(1, sum(totals.values())))
-
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [_features(_cells(np.frombuffer(t.encode(), np.uint8)), halves.value[int(h)]) if t else np.zeros(FEATURES) for t, h in zip(batch["text"], batch["half"])]
             yield pd.DataFrame({"x": [r.tolist() for r in rows], "y": batch["label"].astype(float)})
 
-    sample = examples.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
-    sample = sample.mapInArrow(_restore(model), "text string, label string").withColumn("half", half).mapInPandas(measured, "x array<double>, y double").toPandas()
+    sample = clean.withColumn("half", half).mapInPandas(measured, "x array<double>, y double").toPandas()
     x, y = np.array(sample["x"].tolist()).reshape(-1, FEATURES), sample["y"].to_numpy(float)
     fitted = spark.sparkContext.broadcast((weights(table.sum(axis=1), 1.0), _fit(x, y)))
 
@@ -160,9 +159,19 @@ def toxicity(docs: DataFrame, examples: DataFrame, fit_rows: int = 20000) -> Dat
     return docs.mapInArrow(score, StructType([f for f in docs.schema.fields if f.name != "text"]).add("score", "double").add("predicted", "integer"))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 20000) -> DataFrame:
+    """``text, toxic`` of about ``most`` labelled documents at most, picked by a hash of doc_id.
+
+    The bound lets every task hold the picked labels, so no text is shuffled to meet them."""
+    labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, most / max(1, labels.count()))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return docs.join(F.broadcast(picked), "doc_id").select("text", "toxic")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    """A toxicity score for every document, learned from labelled ones outside the held-out fifth."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity(docs, docs.where(~held_out).join(labels, "doc_id")).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    return toxicity(docs, labelled_sample(docs, labels)).select("doc_id", held_out.alias("held_out"), "score", "predicted")
