@@ -51,7 +51,7 @@ def day_type(weekday_col) -> Column:
 
 # Accepted edit-time text: ISO-8601 date and time with optional fraction and a
 # zone designator (Z or a numeric offset).  Text without a zone is read as UTC.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def edit_time(text) -> Column:
@@ -61,7 +61,7 @@ def edit_time(text) -> Column:
     zone so the result never depends on the session time zone.
     """
     t = F.trim(_col(text))
-    has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    has_zone = t.rlike(r"T.*(Z|[+-]\d{2}(:?\d{2})?)$")
     zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     parsed = F.try_to_timestamp(zoned)
     return F.when(t.rlike(ISO_INSTANT), F.date_trunc("second", parsed))

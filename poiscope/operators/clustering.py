@@ -60,10 +60,10 @@ def _lloyd_step(df: DataFrame, feats: Sequence[str], centres: list[tuple[float,
     return [tuple(float(r[f]) for f in feats) for r in rows]
 
 
-def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_iter: int = 100,
-           max_refine: int = 100) -> list[tuple[float, ...]]:
+def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_iter: int = 100) -> list[tuple[float, ...]]:
     """Centres of a k-means fixed point of the rows' ``features`` (empty list
-    for no rows).  Rows with a NULL feature are ignored."""
+    for no rows).  Rows with a NULL feature are ignored.  ``max_iter`` bounds the
+    first fit only; Lloyd steps follow until no centre moves."""
     feats = list(features)
     pts = df.select(*feats).dropna()
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,13 +74,11 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_i
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                        predictionCol="_pred").fit(vec)
         centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-        for _ in range(max_refine):
+        while True:
             new = _lloyd_step(pts, feats, centres)
             if _close(new, centres):
-                centres = new
-                break
+                return new
             centres = new
-        return centres
     finally:
         pts.unpersist()
 

@@ -48,14 +48,15 @@ def build_session(app_name: str = "poiscope", master: str | None = None, shuffle
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none, one is set under the SQL warehouse folder, which
-    is shared storage on a cluster; a machine-local temporary folder is never
-    used."""
+    A local session without one gets a folder under its SQL warehouse; on a
+    cluster the setting is required."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/poiscope-checkpoints"

@@ -63,7 +63,7 @@ def test_place_keeps_distance_to_first_matching_probe(spark):
 
 
 def test_centimetre_distances_are_not_rounded_to_zero(spark):
-    df = spark.createDataFrame([(49.2687365, -123.0457293, 49.2687365, -123.0457292)],
+    df = spark.createDataFrame([(49.1, -122.5, 49.1, -122.5000001)],
                                "a double, b double, c double, d double")
     d = df.select(distance_km("a", "b", "c", "d")).first()[0]
     # 1e-7 degrees of longitude at this latitude is about 7 mm.

@@ -20,20 +20,20 @@ from poiscope.sources.readers import read_locations, read_pois
 def test_read_pois_with_rating_and_epoch_millis(spark):
     root = tempfile.mkdtemp(prefix="run-")
     # Made-up records for the test, one with ISO time, one with epoch milliseconds.
-    iso = {"node_id": 1, "lat": 49.1, "lon": -123.1, "timestamp": "2018-05-06T06:20:16.000-07:00",
-           "amenity": "restaurant", "name": "Fuku", "tags": {"level": "0"}, "rating": 4.5}
+    iso = {"node_id": 1, "lat": 49.4, "lon": -122.2, "timestamp": "2011-11-11T11:11:11.000-07:00",
+           "amenity": "library", "name": "Paper Boat", "tags": {"floor": "top"}, "rating": 3.5}
     with open(os.path.join(root, "a.json"), "w") as fh:
         fh.write(json.dumps(iso) + "\n")
     got = read_pois(spark, root, extra=T.StructType([T.StructField("rating", T.DoubleType())])).first()
-    assert got.rating == 4.5 and got.tags == {"level": "0"}
-    assert got.timestamp.replace(tzinfo=None) == datetime.datetime(2018, 5, 6, 13, 20, 16) or \
+    assert got.rating == 3.5 and got.tags == {"floor": "top"}
+    assert got.timestamp.replace(tzinfo=None) == datetime.datetime(2011, 11, 11, 18, 11, 11) or \
         spark.conf.get("spark.sql.session.timeZone") != "UTC"
     millis = tempfile.mkdtemp(prefix="run-")
     with open(os.path.join(millis, "b.json"), "w") as fh:
-        fh.write(json.dumps({**iso, "timestamp": 1525612816000}) + "\n")
+        fh.write(json.dumps({**iso, "timestamp": 1321035071000}) + "\n")
     a = read_pois(spark, root).select(F.unix_seconds("timestamp")).first()[0]
     b = read_pois(spark, millis, epoch_millis=True).select(F.unix_seconds("timestamp")).first()[0]
-    assert a == b == 1525612816
+    assert a == b == 1321035071
 
 
 def test_read_locations_keeps_file_order(spark):

@@ -114,40 +114,49 @@ def test_category_tag_and_value_filters(spark):
     assert sorted(r.amenity for r in with_value(df, "rating").collect()) == [" cafe", "cafe"]
 
 
-def test_distinct_estimate_switches_between_sketch_and_exact(spark):
+def test_distinct_estimates_are_exact_for_small_groups_and_close_for_large_ones(spark):
     from poiscope.plans.sketches import distinct_estimate
-    df = spark.range(0, 300000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7).alias("v")) \
-        .union(spark.range(0, 40).select(F.lit(9).cast("long").alias("g"), F.col("id").alias("v")))
-    got = {r.g: r.est for r in distinct_estimate(df, ["g"], "v", 0.005).collect()}
-    assert got[9] == 40.0
-    for g in (0, 1, 2):
-        assert abs(got[g] - 100000) <= 0.02 * 100000
-    sketched = {r.g: r.est for r in distinct_estimate(df, ["g"], "v", 0.005, exact_below=0).collect()}
-    assert all(abs(sketched[g] - 100000) <= 0.02 * 100000 for g in (0, 1, 2))
-
-
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_frequent_items_meet_their_guarantee(spark, partitions):
-    import random
-    from poiscope.operators.heavy_hitters import frequent_items
-    rnd = random.Random(11)
-    # Made-up names: a few heavy ones, one just under the reporting share, a long tail.
-    names = ["Subway"] * 3000 + ["Tim Hortons"] * 1500 + ["edge"] * 105 + ["under"] * 85
-    names += [f"tail-{rnd.randint(0, 5000)}" for _ in range(5310)]
-    rnd.shuffle(names)
-    df = spark.createDataFrame([(x,) for x in names] + [(None,)] * 50, "name string").repartition(partitions)
-    n = len(names)
-    got = {r.item: r.est_count for r in frequent_items(df, "name", 0.01, 0.001).collect()}
-    exact = {}
-    for x in names:
-        exact[x] = exact.get(x, 0) + 1
-    for x, c in exact.items():
-        if c >= 0.01 * n:
-            assert x in got
-        if c < 0.009 * n:
-            assert x not in got
-    for x, est in got.items():
-        assert abs(est - exact[x]) <= 0.001 * n
+    df = spark.range(400000).selectExpr("if(id < 100000, 'small', 'large') g", "if(id < 100000, id % 5000, id) v")
+    got = {r.g: r.est for r in distinct_estimate(df, ["g"], "v").collect()}
+    assert got["small"] == 5000
+    assert abs(got["large"] - 300000) < 0.02 * 300000
+
+
+def test_a_line_counts_only_as_one_whole_element(spark):
+    from pyspark.sql import functions as F
+    from poiscope.functions.xml import element_kind, parse_element
+    # Made-up lines; the comment beside each says what is wrong with it.
+    lines = {
+        '<node id="1" lat="1" lon="2"/>': "node",
+        '<node id="1"><tag k="a" v="b > c"/></node> ': "node",
+        '<way id="1"><nd ref="3"/><nd ref="4"/></way>': "way",
+        '<node id="1"/><node id="2"/>': "malformed",  # two elements
+        '<node id="1"><tag k="a" v="b"/></node><node id="2"><tag k="a" v="b"/></node>': "malformed",  # two elements
+        '<node id="1"><tag k="a" v="b"/></node></node>': "malformed",  # an extra end
+        '<node id="1"><tag k="a" v="b"/></node> junk <b>': "malformed",  # text after the element
+        '<node id="1"/> junk': "malformed",  # text after the element
+    }
+    df = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("p", parse_element("line"))
+    got = {r.line: r.kind for r in df.select("line", element_kind("line", F.col("p")).alias("kind")).collect()}
+    assert got == lines
+
+
+def test_coordinates_and_offsets_of_edit_times(spark):
+    from poiscope.functions.calendar import edit_time
+    from poiscope.functions.xml import _degrees
+    from pyspark.sql import functions as F
+    numbers = {"49.5": 49.5, "-1e1": -10.0, "NaN": None, "49.1d": None, "Infinity": None, "": None}
+    df = spark.createDataFrame([(x,) for x in numbers], "t string")
+    assert {r[0]: r[1] for r in df.select("t", _degrees(F.col("t"))).collect()} == numbers
+    times = spark.createDataFrame([("2015-01-02T03:04:05-07",), ("2015-01-02T10:04:05Z",)], "t string")
+    assert len({r[0] for r in times.select(F.unix_seconds(edit_time("t"))).collect()}) == 1
+
+
+def test_kmeans_moves_on_until_its_centres_stay(spark):
+    from poiscope.operators.clustering import _close, _lloyd_step, kmeans
+    df = spark.range(20000).selectExpr("(id * 7919) % 20011 / 20011.0D x", "(id * 104729) % 20021 / 20021.0D y")
+    centres = kmeans(df, ["x", "y"], 12, max_iter=1)
+    assert _close(_lloyd_step(df, ["x", "y"], centres), centres)
 
 
 def test_tag_key_counts_count_a_row_once_per_key(spark):
@@ -159,3 +168,22 @@ def test_tag_key_counts_count_a_row_once_per_key(spark):
                                "node_id long, tags array<struct<k:string,v:string>>")
     df.write.parquet(os.path.join(root, "amenities.parquet"))
     assert sorted(tuple(r) for r in tag_key_counts(spark, root).collect()) == [("a", 2, 2), ("b", 1, 1)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_frequent_names_meet_their_guarantee(spark, partitions, tmp_path):
+    import random
+    from poiscope.plans.sketches import approx_top_names
+    rnd = random.Random(11)
+    # Made-up names: a few heavy ones, one just under the reporting share, a long tail.
+    names = ["Paper Boat"] * 3000 + ["Red Kettle"] * 1500 + ["edge"] * 105 + ["under"] * 85
+    names += [f"tail-{rnd.randint(0, 5000)}" for _ in range(5310)]
+    rnd.shuffle(names)
+    df = spark.createDataFrame([(x,) for x in names] + [(None,)] * 50, "name string").repartition(partitions)
+    df.selectExpr("1L node_id", "0D lat", "0D lon", "timestamp'2015-01-01' timestamp", "'cafe' amenity", "name",
+                  "array(struct('a' k, 'b' v)) tags").write.parquet(str(tmp_path / "amenities.parquet"))
+    n = len(names)
+    got = {r.name: r.est_count for r in approx_top_names(spark, str(tmp_path)).collect()}
+    exact = {x: names.count(x) for x in set(names)}
+    assert all(x in got for x, c in exact.items() if c >= 0.01 * n)
+    assert all(exact[x] >= 0.009 * n and abs(est - exact[x]) <= 0.001 * n for x, est in got.items())
