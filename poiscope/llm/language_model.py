@@ -88,9 +88,9 @@ class Model:
         return outer, np.stack((base, base + 1 + a % INNER, base + 1 + INNER + b % INNER))
 
     def chances(self, features: np.ndarray) -> np.ndarray:
-        total = self.rows[features[0]]
-        for f in features[1:]:
-            total += self.rows[f]
+        total = self.rows[features[-1]]
+        for f in features[:-1]:
+            total += self.rows[f] if f.any() else self.rows[0]
         return _softmax(total)
 
     def learn(self, features: np.ndarray, target: np.ndarray, rate: float) -> None:
@@ -98,6 +98,12 @@ class Model:
         slope = self.chances(features)
         slope[np.arange(len(target)), target] -= 1
         for f in features:
+            if not f.any():  # the constant feature of every token
+                total = slope.sum(axis=0)
+                self.steps[0] += (total * total).mean()
+                self.rows[0] -= rate * total / np.sqrt(self.steps[0])
+                continue
+            f = f.astype(np.uint16)  # sorted digit by digit
             order = np.argsort(f, kind="stable")
             ordered = f[order]
             first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
