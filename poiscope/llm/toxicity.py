@@ -32,7 +32,7 @@ DISGUISED = re.compile(rf"(?<!\S)(?:[a-z]*[{_INSIDE}]+[a-z]+(?:[a-z{_INSIDE}]*[a
                        rf"|(?:[a-z{_INSIDE}][ ._-]){{3,}}[a-z{_INSIDE}])(?![^\s.,;:?!])")
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 #: Log-probability of writing a letter as it is, as a stand-in, and once more than it is meant.
-_PLAIN, _SWAPPED, _DRAWN_OUT = np.log(0.95), np.log(0.04), np.log(0.01)
+_PLAIN, _SWAPPED, _DRAWN_OUT = np.log(0.75), np.log(0.2), np.log(0.05)
 N, BITS = 6, 20
 _SALT = 0xD6E8FEB86659FD93
 FEATURES = 4
