@@ -26,7 +26,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def new_lines_only(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their repeated lines; one that has no word left was a copy and goes."""
     left = without_repeated_lines(docs)
-    return left.where((F.col("lines_removed") == 0) | (word_count(F.col("text")) > 0)).select(docs.columns)
+    left = left.where((F.col("lines_removed") == 0) | (word_count(F.col("text")) > 0))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
