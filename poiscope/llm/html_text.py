@@ -2,7 +2,7 @@
 
 Markup is stripped to blocks of text.  The text lengths within a sliding window
 of blocks surge where the article begins and dive where it ends; what lies
-between is kept.  Parts that the page itself marks as menus, adverts, comments
+between is kept, with all text that joins it on either side.  Parts that the page itself marks as menus, adverts, comments
 and the like are no text, and blocks that are mostly links weigh nothing.
 """
 
@@ -88,13 +88,20 @@ def blocks(page: str) -> list[tuple[str, int]]:
 
 
 def between_surge_and_dive(found: list[tuple[str, int]], window: int = WINDOW, share: float = 0.2) -> list[str]:
-    """The blocks from the first to the last window whose text is a fair share of a typical one, without
-    blocks at either end that are mostly links."""
+    """The blocks from the first to the last window whose text is a fair share of a typical one, and on
+    either side all further blocks, such as headings and short paragraphs, up to one that is mostly links."""
     lengths = [0 if 2 * linked > len(text) else len(text) for text, linked in found]
     sums = [sum(lengths[max(0, i - window + 1):i + window]) for i in range(len(lengths))]
     level = share * sorted(sums)[len(sums) // 2] if sums else 0
     dense = [i for i, s in enumerate(sums) if s >= level and lengths[i]]
-    return [text for text, _ in found[dense[0]:dense[-1] + 1]] if dense else []
+    if not dense:
+        return []
+    first, last = dense[0], dense[-1]
+    while first and lengths[first - 1]:
+        first -= 1
+    while last + 1 < len(lengths) and lengths[last + 1]:
+        last += 1
+    return [text for text, _ in found[first:last + 1]]
 
 
 def main_text(page: str | None) -> str:

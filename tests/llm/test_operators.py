@@ -163,6 +163,13 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert html_text.main_text(None) == html_text.main_text("<script>x</script>") == ""
 
 
+def test_main_text_keeps_short_paragraphs_beside_long_ones():
+    short = [f"Short {i}." for i in range(8)]
+    article = [*short, *["long " * 400 + "end"] * 20, *short]
+    page = "<p><a href=x>Home</a></p>" + "".join(f"<p>{x}</p>" for x in article) + "<p><a href=y>Next page</a></p>"
+    assert html_text.main_text(page).split("\n\n") == article
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id string, text string")
