@@ -27,19 +27,50 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Words of a class, id or role that mark a part as something else than the article.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|masthead|nav\w*|newsletter|notice|"
                     r"pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words before or after such a word by which a name says that an element has the part, not that it is the part.
+_HAS = re.compile(r"(?:^|[_-])(?:has|have|with|without|no)[_-]|[_-](?:enabled|disabled|open|closed|collapsed)$", re.I)
+#: Names of the element that holds the article.
+HOLDS = re.compile(r"(?:main|article|(?:main|article|post|entry|story|page)[_-]?(?:content|body|text))$", re.I)
+_BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption", "figure", "footer",
+           "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul"}
+_CELLS = {"td", "th", "tr", "tbody", "thead", "tfoot"}
+#: Elements whose end tag may be left out, and the start tags that end them.
+ENDED_BY = {"p": _BLOCKS | {"li", "dt", "dd"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "td": _CELLS, "th": _CELLS,
+            "tr": _CELLS - {"td", "th"}, "tbody": {"tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "head": _BLOCKS | INLINE | {"body"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAME = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ARTICLE = re.compile(r"<article[\s>]", re.I)
 _RAW = {"script", "style", "textarea", "template", "noscript", "iframe"}
 WINDOW = 3
 
 
+def is_marked(attributes: str) -> bool:
+    """True when a class, id or role names a part that isn't the article.  One that only says
+    that the element has such a part doesn't, nor does any on the element that holds the article."""
+    names = [x for found in _NAME.findall(attributes) for x in "".join(found).split()] if attributes else []
+    return any(MARKED.search(x) and not _HAS.search(x) for x in names) and not any(HOLDS.match(x) for x in names)
+
+
+def _end_before(name: str, inside: list[str]) -> None:
+    """Take from the open elements those that the start tag ``name`` ends."""
+    at = len(inside)
+    for element in reversed(inside):
+        at -= 1
+        if name in ENDED_BY.get(element, ()):
+            del inside[at:]
+        elif element not in INLINE and element not in ENDED_BY:
+            break
+
+
 def blocks(page: str) -> list[tuple[str, int]]:
     """Text blocks in page order, each with how many of its characters are links."""
     out: list[tuple[str, int]] = []
     text: list[str] = []
     linked = at = 0
     link = False
-    hidden: list[str] = []  # open elements from the outermost one that holds no article text
+    inside: list[str] = []  # open elements
+    hidden = 0  # how many are open with the outermost one that holds no article text, 0 outside of those
+    articles = len(_ARTICLE.findall(page))
 
     def close() -> None:
         nonlocal linked
@@ -61,28 +92,36 @@ def blocks(page: str) -> list[tuple[str, int]]:
         name = (m[2] or "").lower()
         if not name:
             continue
-        if hidden:
-            if m[1] and name in hidden:
-                while hidden.pop() != name:
+        if m[1]:
+            if name in inside and (hidden or name not in INLINE):
+                while inside.pop() != name:
                     pass
-            elif not m[1] and name == hidden[0] and name not in VOID:
-                hidden.append(name)
+        else:
+            _end_before(name, inside)
+        if len(inside) < hidden:
+            hidden = 0
+        if not hidden:
+            if name == "a":
+                link = not m[1]
+            if name == "br":
+                text.append(" ")
+            if name not in INLINE:
+                close()
+        if m[1] or name in VOID or m[3].endswith("/"):
             continue
-        if name == "a":
-            link = not m[1]
-        if name == "br":
-            text.append(" ")
-        if name not in INLINE:
+        if name in _RAW:
             close()
-        if not m[1] and name not in VOID and not m[3].endswith("/"):
-            marks = " ".join(next(filter(None, x), "") for x in _NAME.findall(m[3])) if m[3] else ""
-            if name in ASIDE or marks and name not in ("html", "body", "article", "main") and MARKED.search(marks):
-                close()
-                if name in _RAW:
-                    end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-                    at = end.end() if end else len(page)
-                else:
-                    hidden.append(name)
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        if hidden and (name == "main" or name == "article" and articles == 1) and not is_marked(m[3]):
+            hidden = 0  # what is around the article is no aside
+        aside = not hidden and (name in ASIDE or name not in ("html", "body", "article", "main") and is_marked(m[3]))
+        if name not in INLINE or aside or hidden and name == inside[hidden - 1]:
+            inside.append(name)
+        if aside:
+            close()
+            hidden = len(inside)
     close()
     return out
 

@@ -170,6 +170,19 @@ def test_main_text_keeps_short_paragraphs_beside_long_ones():
     assert html_text.main_text(page).split("\n\n") == article
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div><p class=notice>Note<p>Text</p><p>More</p></div>", "Text|More"),
+    ("<ul><li class=ad>Buy<ul><li>now</ul><li>One<li>Two</ul><p>Text</p>", "One|Two|Text"),
+    ("<div><p class=notice>Note</div><p>Text", "Text"),
+    ("<head><title>t</title><body><p>Text", "Text"),
+    ("<div class='content has-sidebar'><p>Text</p><div class='left sidebar'>Side</div></div>", "Text"),
+    ("<div class='sidebar-wrap'><div class=menu>Menu</div><main><p>Text</p></main></div>", "Text"),
+    ("<p>Text</p><span class=ad>Buy <span>now</span> or</span><div id=comments><article class=comment><p>I say</article></div>", "Text"),
+])
+def test_main_text_ends_asides_where_html_does(page, text):
+    assert "|".join(x for x, _ in html_text.blocks(page)) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id string, text string")
