@@ -18,22 +18,30 @@ from pyspark.sql import functions as F
 from poiscope.llm import words as W
 from poiscope.llm.storage import saved
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 
 
-def _prefixes(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix sums of word hashes times powers, by which any run of words has a hash."""
-    steps = np.full(len(h) + 1, _STEP, np.uint64)
-    steps[0] = 1
-    powers = np.cumprod(steps, dtype=np.uint64)
-    total = np.zeros(len(h) + 1, np.uint64)
-    np.cumsum(h * powers[:-1], out=total[1:])
-    return total, powers
+class _Runs:
+    """Hashes of runs of words, from sums of word hashes times powers."""
+
+    def __init__(self, h: np.ndarray):
+        steps = np.full(len(h) + 1, _STEP, np.uint64)
+        steps[0] = 1
+        self.total = np.zeros(len(h) + 1, np.uint64)
+        np.cumsum(h * np.cumprod(steps, dtype=np.uint64)[:-1], out=self.total[1:])
+        steps[1:] = self.back = np.uint64(pow(_STEP, -1, 1 << 64))
+        self.inverse = np.cumprod(steps, dtype=np.uint64)
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.total[end] - self.total[start]) * self.inverse[start]
+
+    def without(self, start: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The run from start to end but for the word ``at``; equal to the hash of a run of just those words."""
+        return (self.total[at] - self.total[start] + (self.total[end] - self.total[at + 1]) * self.back) * self.inverse[start]
 
 
 def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Of every line of at least ``least`` words: its row, number, hash, and the
-    hashes of its halves.  One changed word leaves a half of two alike lines equal."""
+    """Of every line of at least ``least`` words: its row, number, hash, and the hashes of its halves.  One changed word leaves a half of two alike lines equal."""
     for batch in batches:
         for first, data, offsets in W.pieces(batch.column(1)):
             breaks = np.flatnonzero(data == 10) + 1
@@ -43,28 +51,29 @@ def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
             at, row = at[order], row[order]
             number = np.arange(len(at)) - np.searchsorted(row, row, "left")
             starts, ends, line = W.spans(data, np.append(at, len(data)), W.NOT_SPACE)
-            h = W.hashes(data, starts, ends)
+            runs = _Runs(W.hashes(data, starts, ends))
             count = np.bincount(line, minlength=len(at))
             begin = np.concatenate(([0], np.cumsum(count)))[:-1]
             keep = np.flatnonzero(count >= least)
-            n, s = count[keep].astype(np.uint64), begin[keep]
-            whole, halves = np.zeros(len(keep), np.uint64), np.zeros((len(keep), 4), np.uint64)
-            for i, (b, m) in enumerate(zip(s, count[keep])):
-                total, powers = _prefixes(h[b:b + m])
-                whole[i] = total[-1]
-                for j, size in enumerate((m, m + 1)):  # lines of size and size - 1 words share halves of size // 2 words
-                    half = size // 2
-                    halves[i, 2 * j] = total[half] + np.uint64(4 * size)
-                    tail = h[b + m - (size - 1 - half):b + m]
-                    halves[i, 2 * j + 1] = (tail * powers[:len(tail)]).sum(dtype=np.uint64) + np.uint64(4 * size + 1)
+            n, b = count[keep], begin[keep]
+            whole = runs.between(b, b + n)
+            long = n >= least
+            b, m, halves = b[long], n[long], []
+            for size in (m, m + 1):  # lines of size and size - 1 words share halves of size // 2 words
+                half, tag = size // 2, size.astype(np.uint64) * np.uint64(4)
+                halves += [runs.between(b, b + half) + tag, runs.between(b + m - (size - 1 - half), b + m) + tag + np.uint64(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[keep] + first)), pa.array(number[keep].astype(np.int32)),
-                 pa.array(W.mixed(whole ^ W.mixed(n)).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(keep) + 1, 4, dtype=np.int32)),
-                                          pa.array(W.mixed(halves).reshape(-1).view(np.int64)))],
+                 pa.array(W.mixed(whole ^ W.mixed(n.astype(np.uint64))).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(4 * long))).astype(np.int32)),
+                                          pa.array(W.mixed(np.stack(halves, axis=1).reshape(-1)).view(np.int64)))],
                 names=["row", "number", "line", "halves"])
 
 
+#: What a key is made from: the whole line, the line without a word, or that with the word's place.
+WHOLE, SHORTER, PLACED = 0, 1, 2
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A key for the line and for each way to leave out a word; and again with the
     word's place, which only lines that differ in that word share."""
@@ -72,17 +81,16 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in W.pieces(batch.column(1)):
             starts, ends, line = W.spans(data, offsets, W.NOT_SPACE)
             h, count = W.hashes(data, starts, ends), np.bincount(line, minlength=len(offsets) - 1)
-            begin, keys = np.concatenate(([0], np.cumsum(count))), []
-            for i, m in enumerate(count):
-                total, powers = _prefixes(h[begin[i]:begin[i + 1]])
-                back = pow(int(_STEP), -1, 1 << 64)
-                without = total[:-1] + (total[-1] - total[1:]) * np.uint64(back)
-                placed = W.mixed(without ^ W.mixed(np.arange(1, m + 1, dtype=np.uint64)))
-                keys.append(np.unique(np.concatenate((total[-1:], without, placed))))
-            lengths = [len(k) for k in keys]
-            rows = pa.array(np.repeat(np.arange(first, first + len(keys)), lengths))
+            begin, runs, at = np.concatenate(([0], np.cumsum(count))), _Runs(h), np.arange(len(h))
+            without = runs.without(begin[line], at, begin[line + 1])
+            placed = W.mixed(without ^ W.mixed((at - begin[line] + 1).astype(np.uint64)))
+            new = np.ones(len(h), bool)  # leaving out either of two equal neighbours gives the same
+            new[1:] = (h[1:] != h[:-1]) | (line[1:] != line[:-1])
+            keys = [runs.between(begin[:-1], begin[1:]), without[new], placed]
+            rows = np.concatenate((np.arange(len(count)), line[new], line))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(rows)], names=["key", "line"])
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.arange(3, dtype=np.int32), [len(k) for k in keys])),
+                 batch.column(0).take(pa.array(rows + first))], names=["key", "kind", "line"])
 
 
 def one_word_apart(a: str, b: str) -> bool:
@@ -128,9 +136,14 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     texts = saved(keyed.select("__row", "text").join(wanted, "__row")
                   .select(F.split("text", "\n").alias("all"), F.explode("found").alias("f"))
                   .select("f.line", "f.at", F.expr("all[f.number]").alias("text")).dropDuplicates(["line"]), "line-texts")
-    variants = texts.select("line", "text").mapInArrow(_variants, "key long, line long").join(texts.select("line", "at"), "line")
-    earliest = variants.groupBy("key").agg(F.min(F.struct("at", "line")).alias("e"), F.count("*").alias("n")).where("n > 1")
-    pairs = (variants.join(earliest, "key").where("line <> e.line").select("line", F.col("e.line").alias("other")).distinct())
+    variants = texts.select("line", "text").mapInArrow(_variants, "key long, kind int, line long").join(texts.select("line", "at"), "line")
+    # A line is alike to all that share a key with a word's place, and a whole line to all that become it without a word.
+    own = F.struct("at", "line")
+    earliest = variants.groupBy("key").agg(*(F.min(F.when(F.col("kind") == kind, own)).alias(name) for kind, name in (
+        (WHOLE, "whole"), (SHORTER, "shorter"), (PLACED, "placed"))), F.count("*").alias("n")).where("n > 1")
+    other = F.when(F.col("kind") == WHOLE, F.col("shorter")).when(F.col("kind") == SHORTER, F.col("whole")).otherwise(F.col("placed"))
+    pairs = (variants.join(earliest, "key").select("line", "at", other.alias("e")).where("e.at < at")
+             .select("line", F.col("e.line").alias("other")).distinct())
     alike = saved(pairs.join(texts.select("line", "text"), "line")
                   .join(texts.select(F.col("line").alias("other"), F.col("text").alias("text_b")), "other")
                   .select("line", "text", "text_b").mapInArrow(_confirmed, "line long").distinct(), "alike-lines")

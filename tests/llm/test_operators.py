@@ -68,6 +68,12 @@ def test_lines_equal_a_scan_of_all_earlier_lines(docs):
     assert {r.doc_id: r.text for r in got.where("doc_id is not null and text is not null").collect()} == want
 
 
+def test_lines_are_compared_with_every_kind_of_neighbour(spark):
+    lines = ["p Z q r s t", "p q r s t", "p q r s W t"]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.lines_removed} == {1, 2}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(1, "http://a/1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 300000)]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), str(tmp_path / "w"), frame_bytes=100)
