@@ -3,11 +3,13 @@
 Two lines of words are alike when one changed, added or missing word tells
 them apart.  Leaving out each word in turn gives a line's neighbourhood; lines
 that are alike have equal hashes among those variants.  Of lines that are alike
-or equal the earliest stays.
+or equal the earliest stays.  In scripts that set no spaces between words, such
+as Chinese, Japanese and Thai, each character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,28 @@ from poiscope.llm import words as W
 from poiscope.llm.storage import saved
 
 _STEP = 0x9E3779B97F4A7C15
+#: Characters of scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
+_ALONE = "\u0e00-\u107f\u1780-\u17ff\u3000-\u9fff\uf900-\ufaff\uff00-\uffff\U00020000-\U0003ffff"
+_WORD = re.compile(f"[{_ALONE}]|[^ \t-\r{_ALONE}]+")
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word, with characters of ``_ALONE`` as words of their own."""
+    starts, ends, row = W.spans(data, offsets, W.NOT_SPACE)
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return starts, ends, row
+    a, b = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    alone = ((a == 0xE0) & (b >= 0xB8) | (a == 0xE1) & ((b <= 0x81) | (b == 0x9E) | (b == 0x9F)) | (a >= 0xE3) & (a <= 0xE9)
+             | (a == 0xEF) & ((b >= 0xA4) & (b <= 0xAB) | (b >= 0xBC)) | (a == 0xF0) & (b >= 0xA0))
+    lead, a = lead[alone], a[alone]
+    cut = np.zeros(len(data) + 4, bool)
+    cut[lead] = cut[lead + 3 + (a == 0xF0)] = True
+    cut = cut[:len(data)] & W.NOT_SPACE[data]
+    cut[starts] = False
+    at = np.flatnonzero(cut)
+    starts, ends = np.sort(np.concatenate((starts, at))), np.sort(np.concatenate((ends, at)))
+    return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
 class _Runs:
@@ -41,7 +65,8 @@ class _Runs:
 
 
 def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Of every line of at least ``least`` words: its row, number, hash, and the hashes of its halves.  One changed word leaves a half of two alike lines equal."""
+    """Of every line with a word: its row, number and hash, and from ``least`` words on the
+    hashes of its halves.  One changed word leaves a half of two alike lines equal."""
     for batch in batches:
         for first, data, offsets in W.pieces(batch.column(1)):
             breaks = np.flatnonzero(data == 10) + 1
@@ -50,11 +75,11 @@ def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
             order = np.argsort(row * (len(data) + 1) + at, kind="stable")
             at, row = at[order], row[order]
             number = np.arange(len(at)) - np.searchsorted(row, row, "left")
-            starts, ends, line = W.spans(data, np.append(at, len(data)), W.NOT_SPACE)
+            starts, ends, line = _words(data, np.append(at, len(data)))
             runs = _Runs(W.hashes(data, starts, ends))
             count = np.bincount(line, minlength=len(at))
             begin = np.concatenate(([0], np.cumsum(count)))[:-1]
-            keep = np.flatnonzero(count >= least)
+            keep = np.flatnonzero(count)
             n, b = count[keep], begin[keep]
             whole = runs.between(b, b + n)
             long = n >= least
@@ -79,7 +104,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     word's place, which only lines that differ in that word share."""
     for batch in batches:
         for first, data, offsets in W.pieces(batch.column(1)):
-            starts, ends, line = W.spans(data, offsets, W.NOT_SPACE)
+            starts, ends, line = _words(data, offsets)
             h, count = W.hashes(data, starts, ends), np.bincount(line, minlength=len(offsets) - 1)
             begin, runs, at = np.concatenate(([0], np.cumsum(count))), _Runs(h), np.arange(len(h))
             without = runs.without(begin[line], at, begin[line + 1])
@@ -96,8 +121,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def one_word_apart(a: str, b: str) -> bool:
     """True when at most one changed, added or missing word tells two texts apart."""
     lower = {c: c + 32 for c in range(65, 91)}
-    x, y = (t.translate(lower).replace("\n", " ").split() if t.isascii() else
-            [w for w in t.translate(lower | {c: 32 for c in range(9, 14)}).split(" ") if w] for t in (a, b))
+    x, y = (_WORD.findall(t.translate(lower)) for t in (a, b))
     while x and y and x[-1] == y[-1]:
         x.pop(), y.pop()
     same = next((i for i, (v, w) in enumerate(zip(x, y)) if v != w), min(len(x), len(y)))
@@ -117,8 +141,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     Lines are compared as lower-case words.  Earlier is the smaller doc_id (null
     last), then the smaller hash of the row's id and text, then the line's place;
     rows with equal doc_id and text count as one document and are treated alike.
-    Lines of fewer than ``least_words`` words say too little to be copies and stay;
-    so do null texts.  A line goes when an earlier one is alike, whether or not that
+    Lines of fewer than ``least_words`` words go only when equal to an earlier one, as one
+    word is too much of them.  Lines without a word and null texts stay.  A line goes when an earlier one is alike, whether or not that
     one stays.  Other columns are returned as they are.
     """
     least = least_words
@@ -159,5 +183,5 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, each line of five words or more kept once in the corpus."""
+    """All documents, each line kept once in the corpus."""
     return without_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))

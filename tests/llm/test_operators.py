@@ -58,10 +58,10 @@ def test_lines_equal_a_scan_of_all_earlier_lines(docs):
         left = []
         for line in text.split("\n"):
             long = len(line.split()) >= 5
-            if not long or not any(line_dedup.one_word_apart(line, x) for x in before):
+            if not line.split() or not any(line.lower().split() == x.lower().split() or long and len(x.split()) >= 5 and line_dedup.one_word_apart(line, x)
+                                           for x in before):
                 left.append(line)
-            if long:
-                before.append(line)
+            before.append(line)
         want[i] = "\n".join(left)
     got = line_dedup.without_repeated_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"]
@@ -69,9 +69,10 @@ def test_lines_equal_a_scan_of_all_earlier_lines(docs):
 
 
 def test_lines_are_compared_with_every_kind_of_neighbour(spark):
-    lines = ["p Z q r s t", "p q r s t", "p q r s W t"]
+    lines = ["p Z q r s t", "p q r s t", "p q r s W t", "All rights reserved.", "all  rights reserved.", "All rights kept.",
+             "今天天气很好我们去公园", "今天天气很好我们去花园", "今天天气很好", "好", "好", "", " "]
     got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
-    assert {r.doc_id for r in got if r.lines_removed} == {1, 2}
+    assert {r.doc_id for r in got if r.lines_removed} == {1, 2, 4, 7, 10}
 
 
 def test_archives_give_back_every_page(spark, tmp_path):
