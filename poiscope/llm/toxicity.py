@@ -2,8 +2,8 @@
 
 A word written with digits and symbols for letters, with letters drawn out or
 spaced apart has several readings.  They form a lattice, and the Viterbi path
-under a character language model is the restored word.  Words of plain letters
-have one reading and need no search.  A classifier scores the restored text.
+under a character language model is the restored word.  Words of plain letters,
+none of them doubled, have one reading and need no search.  A classifier scores the restored text.
 """
 
 from __future__ import annotations
@@ -27,12 +27,15 @@ from poiscope.llm.storage import saved
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
 _INSIDE = "".join(map(re.escape, STANDS_FOR))
-#: Words with a stand-in before or between letters, words with a letter three times in a row, and letters set apart.
-DISGUISED = re.compile(rf"(?<!\S)(?:[a-z]*[{_INSIDE}]+[a-z]+(?:[a-z{_INSIDE}]*[a-z])?|[a-z]*([a-z])\1\1+[a-z]*"
-                       rf"|(?:[a-z{_INSIDE}][ ._-]){{3,}}[a-z{_INSIDE}])(?![^\s.,;:?!])")
+_CHARACTER = f"[a-z{_INSIDE}]"
+#: Letters set apart, and words with a stand-in or a letter twice in a row, whatever punctuation is around them.
+DISGUISED = re.compile(rf"(?<![\w{_INSIDE}])(?:(?:{_CHARACTER}[ ._-]){{2,}}{_CHARACTER}(?![\w{_INSIDE}])"
+                       rf"|(?=[a-z]*(?:[{_INSIDE}]|([a-z])\1)){_CHARACTER}{{2,}}+(?!\w))")
+#: Stand-ins that are punctuation at a word's edges.
+_MARKS = "(!*|+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
-#: Log-probability of writing a letter as it is, as a stand-in, and once more than it is meant.
-_PLAIN, _SWAPPED, _DRAWN_OUT = np.log(0.75), np.log(0.2), np.log(0.05)
+#: Log-probability of writing a letter as it is, as a stand-in, twice where it is meant once, and once more in a longer run; and of a mark at an edge.
+_PLAIN, _SWAPPED, _DOUBLED, _DRAWN_OUT, _MARK = np.log(0.75), np.log(0.2), np.log(0.004), np.log(0.5), np.log(0.5)
 N, BITS = 6, 20
 _SALT = 0xD6E8FEB86659FD93
 FEATURES = 4
@@ -53,26 +56,49 @@ def character_model(texts: DataFrame) -> np.ndarray:
 
 def decoder(model: np.ndarray) -> Callable[[str], str]:
     """A function from a disguised word to its most likely reading."""
+    steps_to = model.tolist()
+
     @lru_cache(1 << 16)
     def decode(word: str) -> str:
-        paths = {0: (0.0, "")}  # last letter: log-probability, reading
-        for c in re.sub(r"[\s._-]", "", word):
-            after: dict[int, tuple[float, str]] = {}
-            own = [(c, _PLAIN)] if c in _ALPHABET else [(x, _SWAPPED) for x in STANDS_FOR.get(c, "")]
+        word = re.sub(r"[\s._-]", "", word)
+        if not re.search("[a-z]", word) and re.search("[0-9]", word):
+            return word  # a number
+        paths = {0: (0.0, None)}  # last letter: log-probability, reading as (reading before, letter)
+        ended = None  # the best reading that ended before the marks read last
+        for i, c in enumerate(word):
+            after: dict[int, tuple] = {}
+            own = [(_ALPHABET.index(x) + 1, q) for x, q in ([(c, _PLAIN)] if c in _ALPHABET else [(x, _SWAPPED) for x in STANDS_FOR[c]])]
+            again = _DRAWN_OUT if 3 * c in word[max(0, i - 2):i + 3] else _DOUBLED
             for last, (p, text) in paths.items():
-                steps = [(_ALPHABET.index(x) + 1, p + q + model[last, _ALPHABET.index(x) + 1], text + x) for x, q in own]
-                steps += [(last, p + _DRAWN_OUT, text) for x, _ in own if text.endswith(x)]
+                steps = [(k, p + q + steps_to[last][k], (text, k)) for k, q in own]
+                steps += [(last, p + q + again, text) for k, q in own if k == last]
                 for k, q, t in steps:
                     if k not in after or q > after[k][0]:
                         after[k] = (q, t)
-            paths = after or paths
-        return max((p + model[last, 0], text) for last, (p, text) in paths.items())[1]
+            if c in _MARKS:
+                ends = [(p + steps_to[last][0], text) for last, (p, text) in paths.items() if last] + ([ended] if ended else [])
+                ended = max(ends, key=lambda x: x[0], default=None)
+                ended = ended and (ended[0] + _MARK, ended[1])
+                if 0 in paths:
+                    after[0] = (paths[0][0] + _MARK, None)
+            else:
+                ended = None
+            paths = after
+        ends = [(p + (steps_to[last][0] if last else 0), text) for last, (p, text) in paths.items()] + ([ended] if ended else [])
+        text, letters = max(ends, key=lambda x: x[0])[1], []
+        while text:
+            text, k = text
+            letters.append(_ALPHABET[k - 1])
+        return "".join(reversed(letters))
     return decode
 
 
 def restored(text: str, decode: Callable[[str], str]) -> str:
     """The text in lower case with its disguised words decoded, each followed by how it was written."""
-    return DISGUISED.sub(lambda m: f"{decode(m[0])} {m[0]}", text.lower())
+    def both(m: re.Match) -> str:
+        word = decode(m[0])
+        return m[0] if word in ("", m[0], m[0].strip(_MARKS)) else f"{word} {m[0]}"
+    return DISGUISED.sub(both, text.lower())
 
 
 def _restore(shared):
@@ -112,14 +138,14 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 def toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """``docs`` (without its text) with ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5 on.
 
-    ``examples`` has ``text`` and ``toxic`` (0 or 1; others are left out); all of them
-    train the character model, the weights of letter n-grams and the regression on
-    top, and the regression's few numbers for each example reach the driver.  A null
+    The character model counts the letters of all ``docs``.  ``examples`` has ``text`` and
+    ``toxic`` (0 or 1; others are left out); all of them train the weights of letter n-grams
+    and the regression on top, and the regression's few numbers for each example reach the driver.  A null
     text is scored as an empty one."""
     spark = docs.sparkSession
     examples = examples.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").cast("string").alias("label"))
     examples = saved(examples, "toxicity-examples")
-    model = spark.sparkContext.broadcast(character_model(examples))
+    model = spark.sparkContext.broadcast(character_model(docs))
     clean = examples.mapInArrow(_restore(model), "text string, label string")
     totals = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     # Two halves, each weighted by the other's counts, so that the regression sees weights as unseen texts have them.

@@ -160,6 +160,9 @@ def test_disguised_words_are_restored():
     decode = toxicity.decoder(np.log(table / table.sum(axis=1, keepdims=True)))
     for written, word in {"1d10t": "idiot", "stuuuupid": "stupid", "l o s e r": "loser", "$tup1d": "stupid"}.items():
         assert word in toxicity.restored(f"the {written} the", decode).split()
+    for written, word in {'"1d10t"': "idiot", "(stup1d)": "stupid", "l0s3r": "loser", "1di0+": "idiot", "t h e": "the", "(1d10t!": "idiot"}.items():
+        assert word in re.findall("[^\\W_]+", toxicity.restored(f"the {written} the", decode))
+    assert toxicity.restored("(the loser!) the idiot! *", decode) == "(the loser!) the idiot! *"
     assert toxicity.restored("The loser, 2015", decode) == "the loser, 2015"
 
 
