@@ -60,13 +60,16 @@ def _identify(shared, text_at: int):
                 both = masks[cells[0]]
                 for other in cells[1:]:
                     both &= masks[other]
-                letters = np.concatenate(([0], np.cumsum(_letter(data))))
+                letters = np.concatenate(([0], np.cumsum(W.ALPHANUMERIC[data] & (data >= 0x41) & (data < 0x80))))
                 total = np.maximum(np.diff(offsets), 1)
                 share = np.zeros((len(total), len(names)))
                 for i in range(len(names)):
                     upto = np.concatenate(([0], np.cumsum((both[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)))
                     share[:, i] = np.clip(((upto[offsets[1:]] - upto[offsets[:-1]]) / total - chance[i]) / (1 - min(chance[i], 0.999)), 0, 1)
-                for row, has in zip(share, letters[offsets[1:]] > letters[offsets[:-1]]):
+                found = letters[offsets[1:]] > letters[offsets[:-1]]
+                for i in np.flatnonzero(~found):  # no ASCII letter: there may be others
+                    found[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
+                for row, has in zip(share, found):
                     best = int(row.argmax()) if has and len(names) else -1
                     langs.append(names[best] if best >= 0 else "und")
                     scores.append(float(row[best]) if best >= 0 else 0.0)
@@ -75,10 +78,6 @@ def _identify(shared, text_at: int):
     return run
 
 
-def _letter(data: np.ndarray) -> np.ndarray:
-    return W.ALPHANUMERIC[data] & ~((data >= 0x30) & (data < 0x3A))
-
-
 def identified(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (the share of n-grams that belong to it, beyond chance).
 

@@ -142,9 +142,11 @@ def test_languages_and_likelihoods_of_unseen_texts(spark):
     text = lambda lang: " ".join("".join(rnd.choice(parts[lang]) for _ in range(rnd.randint(1, 2))) for _ in range(60))
     rows = [(i, text(lang), lang) for i, lang in enumerate(["xa", "xb"] * 60)]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    new = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["xa", "xb"] * 5)] + [(90, None, None), (91, "12 !", None)], known.schema)
+    new = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["xa", "xb"] * 5)] + [(90, None, None), (91, "12 !", None), (92, "12 – 15 €", None), (93, "😀 👍", None)], known.schema)
     got = language_id.identified(new, known).collect()
     assert all(r.lang_pred == (r.lang or "und") for r in got)
+    other = known.limit(0).union(spark.createDataFrame([(i, "добрый день " * 9, "xc") for i in range(3)], known.schema))
+    assert [r.lang_pred for r in language_id.identified(other, known.union(other)).collect()] == ["xc"] * 3
     got = {r.doc_id: r for r in language_model.scored(new, known).collect()}
     assert got[90].n_tokens == 1 and got[91].n_known == 1
     assert sum(got[i].score for i in range(10)) > sum(got[i].base_score for i in range(10))
