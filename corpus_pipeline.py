@@ -43,8 +43,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix draws from, with the number of words it takes of each."""
-    return words_taken(docs).where("taken > 0").drop("row")
+    """Documents that the mix draws from, whole, with the number of words it takes of each."""
+    taken = words_taken(docs).where("taken > 0").select(F.col("row").alias("__row"), "size", "source_size", "target", "taken")
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(taken, "__row").drop("__row")
 
 
 STAGES = [("quality", good_quality), ("lines", new_lines_only), ("near duplicates", one_of_each_group),

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from poiscope.llm import (decontamination, html_text, language_id, language_model, line_dedup, mixing, near_duplicates,
                           quality_rules, toxicity, warc)
 
@@ -100,6 +101,14 @@ def test_mix_takes_each_target_to_the_word(docs):
     assert all(abs(taken - target) <= 0.02 * size + 1 for taken, target, size in totals.values())
 
 
+def test_mixed_corpus_holds_the_texts(docs):
+    own = docs.dropDuplicates(["doc_id", "text"]).drop("row")
+    texts = {(r.doc_id, r.text) for r in own.collect()}
+    got = corpus_pipeline.mixed_sources(docs.sparkSession, own, "").collect()
+    assert got and all((r.doc_id, r.text) in texts and 0 < r.taken <= 2 * r["size"] for r in got)
+    assert len(got) == len({(r.doc_id, r.text) for r in got})
+
+
 def test_benchmark_windows_equal_a_plain_search(spark, docs):
     rows = docs.where("doc_id is not null").select("doc_id", "text").distinct().collect()
     passage = next(r.text for r in rows if r.doc_id == 6)
