@@ -17,7 +17,7 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
-def _exact_glob(path: str) -> str:
+def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``.  The file source needs a folder as its
     base; a one-character class in the last segment lets it watch a table
     stored as a single file as well as one stored as a folder of parts."""
@@ -27,4 +27,4 @@ def _exact_glob(path: str) -> str:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of the dataset at ``root`` read as a stream."""
     path = tables.table_path(root, name)
-    return stream_files(spark, _exact_glob(path), tables.SCHEMAS[name], "parquet", max_files_per_trigger)
+    return stream_files(spark, exact_glob(path), tables.SCHEMAS[name], "parquet", max_files_per_trigger)
