@@ -116,6 +116,7 @@ def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
     to its present end."""
     folder = work_dir(spark, "exact-duplicates")
     own = spark.newSession()  # the state store is set for this stream alone
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     docs = spark.read.parquet(path)
     start_tracking(stream_files(own, exact_glob(path), docs.schema), f"{folder}/state", f"{folder}/checkpoint").awaitTermination()
     return duplicates(docs, retained(spark, f"{folder}/state"))
