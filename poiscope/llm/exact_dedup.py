@@ -26,7 +26,12 @@ from poiscope.streaming.sources import exact_glob, stream_files
 
 #: Copies of one text that are compared with it in one task.
 COPIES_A_TASK = 2000
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Batches upload what they changed, not the whole state; no disk is set aside for logs ahead of need.
+DISK_BACKED = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.allowFAllocate": "false",
+}
 _STATE = "digest binary, size long, last struct<doc_id:long,file:string,row:long>"
 
 
@@ -53,8 +58,8 @@ def start_tracking(docs: DataFrame, output: str, checkpoint: str, digest: Callab
     ``output`` the state of every text that a batch brings.  A restart with the
     same checkpoint goes on where the last run ended.  A replayed batch appends
     the same rows again, which changes nothing."""
-    session = docs.sparkSession
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in DISK_BACKED.items():
+        docs.sparkSession.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
     state = _located(docs, digest).groupBy("digest").agg(
         F.count(F.lit(1)).alias("size"), F.max(F.struct("doc_id", "file", "row")).alias("last"))
     return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
