@@ -5,8 +5,10 @@ query's terms: how rare each term is, and how much of the document it makes up.
 Every task puts its documents into ball trees and searches them best-first.  A
 node knows the centre of its documents and their largest distance from it,
 which bounds the inner product of any of them; a subtree is skipped when that
-bound, rounded up, is below the query's tenth score so far.  Leaves are scored
-in integers.  Tasks emit their best documents for each query, and the best of
+bound, rounded up, is below the query's tenth score so far.  Distances count
+only the terms of queries that are alike, such as those in one language, so that
+documents that share little with them lie close to a centre near zero.  Leaves
+are scored in integers.  Tasks emit their best documents for each query, and the best of
 those are the result.
 
 Queries pass through the driver in blocks of a bounded number of terms, each
@@ -29,7 +31,9 @@ from poiscope.llm.storage import saved
 
 #: Terms of the queries that are searched at once.
 BLOCK_TERMS = 1 << 15
-LEAF = 16
+LEAF = 64
+#: Groups of queries with radii of their own.
+GROUPS = 8
 #: Cells of all the centres of one tree.
 TREE_CELLS = 1 << 23
 _LAST_ID = 1 << 63
@@ -75,11 +79,11 @@ def _counted(vocabulary: np.ndarray):
 class _Tree:
     """Documents as rows of a sparse matrix, split in halves down to leaves."""
 
-    def __init__(self, at: np.ndarray, terms: np.ndarray, values: np.ndarray, scale: np.ndarray) -> None:
+    def __init__(self, at: np.ndarray, terms: np.ndarray, values: np.ndarray, scale: np.ndarray, groups: np.ndarray) -> None:
         self.at, self.terms, self.values = at, terms, values
         self.scaled = values * scale[terms]
         self.square = self._sums(self.scaled ** 2, np.arange(len(at) - 1))
-        self.width = len(scale)
+        self.width, self.groups = len(scale), groups
         self.centres, self.radii, self.rows, self.children = [], [], [], []
         self._split(np.arange(len(at) - 1))
 
@@ -103,7 +107,10 @@ class _Tree:
         away = distances(centre)
         node = len(self.rows)
         self.centres.append(centre)
-        self.radii.append(math.sqrt(away.max()))
+        # Squared distances within the terms of each group, with room for all rounding.
+        parts, own = scaled * (scaled - 2 * centre[terms]), centre ** 2
+        slack = 1e-10 * (self.square[rows].max() + own.sum())
+        self.radii.append([math.sqrt(max(np.add.reduceat(parts * g[terms], begins).max() + own @ g, 0) + slack) for g in self.groups])
         self.rows.append(rows)
         self.children.append(())
         if len(rows) > LEAF:
@@ -120,6 +127,25 @@ class _Tree:
         return node
 
 
+def _alike(queries: list[tuple[np.ndarray, np.ndarray]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of queries that share terms, by k-means on their directions: the
+    group of each query, and for each group 1 at the terms of its queries."""
+    flat, sizes = np.concatenate([t for t, _ in queries]), np.array([len(t) for t, _ in queries])
+    begins, row = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(queries)), sizes)
+
+    def likeness(centre: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(centre[flat], begins) / np.sqrt(sizes * max(centre @ centre, 1e-9))
+
+    centres, nearest = [], np.full(len(queries), -1.0)
+    for _ in range(min(GROUPS, len(queries))):  # each first centre is the query least like those before
+        centres.append(np.bincount(queries[nearest.argmin()][0], minlength=width).astype(float))
+        nearest = np.maximum(nearest, likeness(centres[-1]))
+    for _ in range(8):
+        own = np.argmax([likeness(c) for c in centres], axis=0)
+        centres = [np.bincount(flat[own[row] == g], minlength=width) / max(1, (own == g).sum()) for g in range(len(centres))]
+    return own, np.array([c > 0 for c in centres]).astype(float)
+
+
 def _searched(queries: list[tuple[np.ndarray, np.ndarray]], width: int, n_docs: int, n_terms: int, top: int):
     """The ``top`` best documents of a task for each query (positions of its terms, their weights)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,11 +158,13 @@ def _searched(queries: list[tuple[np.ndarray, np.ndarray]], width: int, n_docs:
         # Scaled so that rare terms count more in distances; the product with a scaled document is the same.
         points = scale[flat]
         norms = np.sqrt(np.add.reduceat(points ** 2, begins))
+        group, groups = _alike(queries, width)
         best: list[list[tuple[int, int]]] = [[] for _ in queries]
         size = max(LEAF, TREE_CELLS // width * LEAF // 4)
 
         def search(tree: _Tree, ids: list[int]) -> None:
-            bounds = np.array([np.add.reduceat(c[flat] * points, begins) + r * norms for c, r in zip(tree.centres, tree.radii)])
+            bounds = np.array([np.add.reduceat(c[flat] * points, begins) + np.array(r)[group] * norms
+                               for c, r in zip(tree.centres, tree.radii)])
             bounds = bounds * (1 + 1e-9) + 1
             own = np.zeros(width, np.int64)
             for q, (terms, weights) in enumerate(queries):
@@ -170,7 +198,7 @@ def _searched(queries: list[tuple[np.ndarray, np.ndarray]], width: int, n_docs:
                 at = np.concatenate(([0], np.cumsum(part.column(2).value_lengths().to_numpy(zero_copy_only=False))))
                 length = 10 + 90 * part.column(1).to_numpy().astype(np.int64) * n_docs // n_terms
                 values = 1_000_000_000 * counts // (1000 * counts + 8 * np.repeat(length, np.diff(at)))
-                search(_Tree(at, terms, values, scale), [_LAST_ID if i is None else i for i in part.column(0).to_pylist()])
+                search(_Tree(at, terms, values, scale, groups), [_LAST_ID if i is None else i for i in part.column(0).to_pylist()])
         rows = [(q, None if i == -_LAST_ID else -i, s) for q, found in enumerate(best) for s, i in found]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, (pa.int32(), pa.int64(), pa.int64()))],
                                          names=["query", "doc_id", "score"])
