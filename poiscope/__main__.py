@@ -29,6 +29,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--text", action="store_true", help="lines are text files, not a Parquet table")
     s.add_argument("--strict", action="store_true", help="fail on the first bad line")
 
+    s = sub.add_parser("ingest-file", help="one large XML map file to lines and amenity records")
+    s.add_argument("--file", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--strict", action="store_true")
+    s.add_argument("--allow-cut", action="store_true", help="take a file that ends inside an element")
+
     s = sub.add_parser("extract-documents", help="whole XML documents to amenity records, with a quarantine")
     s.add_argument("--documents", required=True, help="Parquet table with doc_name and xml")
     s.add_argument("--out", required=True)
@@ -87,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"poiscope-{args.job}")
     if args.job == "extract":
         extraction.extract_amenities_job(spark, args.lines, args.out, args.quarantine, args.strict, args.text)
+    elif args.job == "ingest-file":
+        extraction.ingest_map_file_job(spark, args.file, args.out, args.strict, args.allow_cut)
     elif args.job == "extract-documents":
         extraction.extract_documents_job(spark, spark.read.parquet(args.documents), args.out, args.quarantine)
     elif args.job == "extract-and-split":
