@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poiscope.functions.geo import cell_size_km, distance_km, reachable_offsets, unit_xyz, valid_position
+from poiscope.session import materialize
 
 _CELL = ["_cx", "_cy", "_cz"]
 _XYZ = ["_x", "_y", "_z"]
@@ -165,3 +166,41 @@ def count_nearby(anchors: DataFrame, others: DataFrame, radius_km: float, *,
                      .withColumn(count_col, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")).drop("_n"))
     unscored = anchors.filter(~usable | usable.isNull()).withColumn(count_col, F.lit(0).cast("bigint"))
     return scored.unionByName(unscored.select(*scored.columns))
+
+
+def without_neighbour(rows: DataFrame, others: DataFrame, radius_km: float, *, keys: Sequence[str] = (),
+                      lat: str = "lat", lon: str = "lon", inclusive: bool = False) -> DataFrame:
+    """Distance anti-join: the rows that have no row of ``others`` with equal
+    ``keys`` closer than ``radius_km`` (at most that far when ``inclusive``).
+    Rows or others with NULL keys or invalid coordinates match nothing.
+
+    One witness settles a row, so a semi-join per lookup position stops at the
+    first.  It first runs against one example for each small cell and key, which
+    is enough for most rows however often a place repeats; only positions that
+    no example settles are compared with all others around them."""
+    limit = F.lit(radius_km)
+    known = others.filter(valid_position(lat, lon)).select(*keys, F.col(lat).alias("_olat"), F.col(lon).alias("_olon")).distinct()
+    small = radius_km / 8
+    cell = [F.floor(c / F.lit(small)) for c in unit_xyz("_olat", "_olon")]
+    example = (known.groupBy(*keys, *[c.alias(n) for c, n in zip(cell, ["_ex", "_ey", "_ez"])])
+               .agg(F.min(F.struct("_olat", "_olon")).alias("_e")).select(*keys, "_e._olat", "_e._olon"))
+
+    def settled(positions: DataFrame, among: DataFrame) -> DataFrame:
+        left = _exploded(_with_cell(positions, radius_km, "_alat", "_alon", faces=True), radius_km).alias("l")
+        right = _with_cell(among, radius_km, "_olat", "_olon").alias("r")
+        same = F.lit(True)
+        for c in [*_CELL, *keys]:
+            same = same & (F.col(f"l.{c}") == F.col(f"r.{c}"))
+        dist = distance_km("_alat", "_alon", "_olat", "_olon")
+        near = dist <= limit if inclusive else dist < limit
+        return left.join(right, same & near, "left_semi").select(*keys, "_alat", "_alon").distinct()
+
+    at = [*keys, "_alat", "_alon"]
+    positions = rows.filter(valid_position(lat, lon)).select(*keys, F.col(lat).alias("_alat"), F.col(lon).alias("_alon")).distinct()
+    first = materialize(settled(positions, example))
+    found = first.unionByName(settled(positions.join(first, at, "left_anti"), known))
+    found = found.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_alat", "_alon")
+    match = (F.col(lat) == F.col("_alat")) & (F.col(lon) == F.col("_alon"))
+    for i, k in enumerate(keys):
+        match = match & (F.col(k) == F.col(f"_k{i}"))
+    return rows.join(found, match, "left_anti")

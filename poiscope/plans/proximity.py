@@ -10,9 +10,10 @@ from poiscope import tables
 from poiscope.functions.geo import valid_position
 from poiscope.functions.text import name_key
 from poiscope.operators.aggregates import nulls_last, survivor
+from poiscope.operators.cooccurrence import neighbour_counts
 from poiscope.operators.spatial import count_nearby, radius_join, self_radius_pairs
-from poiscope.plans.common import SQL_IN_REGION, regional_group, sql_haversine
-from poiscope.presets import PLACE_MATCH_RADIUS_KM
+from poiscope.plans.common import SQL_IN_REGION, regional_amenities, regional_group, sql_haversine
+from poiscope.presets import NEIGHBOUR_RADIUS_KM, PLACE_MATCH_RADIUS_KM
 from poiscope.sources.writers import write_jsonl
 
 _PLACE_COLUMNS = ["node_id", "lat", "lon", "timestamp", "amenity", "name"]
@@ -67,6 +68,20 @@ def probe_match_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_nearby(anchors, places, PLACE_MATCH_RADIUS_KM, count_col="n_places").select("probe_id", "n_places")
 
 
+def cooccurrence(rows: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
+    """For each unordered pair of categories, the pairs of rows of different
+    nodes closer than the radius: all near pairs less those within one node."""
+    rows = rows.select("node_id", "amenity", "lat", "lon")
+    every = neighbour_counts(rows, radius_km)
+    own = neighbour_counts(rows, radius_km, keys=["node_id"]).withColumn("n_pairs", -F.col("n_pairs"))
+    return every.unionByName(own).groupBy("category_a", "category_b").agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
+
+
+def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How often regional amenities of two categories lie within 100 m of each other."""
+    return cooccurrence(regional_amenities(spark, root))
+
+
 def near_duplicates(rows: DataFrame, radius_km: float = PLACE_MATCH_RADIUS_KM) -> DataFrame:
     """Pairs of distinct nodes with the same category and case-folded name
     closer than the radius, ``node_id_a < node_id_b``, with their least
@@ -123,3 +138,12 @@ FROM r a JOIN r b ON a.amenity = b.amenity AND a.nk = b.nk AND a.node_id < b.nod
 WHERE {sql_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} < 0.05
 GROUP BY 1, 2, 3
 """
+
+CATEGORY_COOCCURRENCE_SQL = f"""
+WITH region AS (SELECT row_number() OVER () AS r, node_id, amenity, lat, lon FROM amenities WHERE {SQL_IN_REGION})
+SELECT least(a.amenity, b.amenity) AS category_a, greatest(a.amenity, b.amenity) AS category_b, count(*) AS n_pairs
+FROM region a JOIN region b ON a.r < b.r AND a.node_id <> b.node_id
+  AND b.lat BETWEEN a.lat - 0.001 AND a.lat + 0.001
+  AND {sql_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} < 0.1
+GROUP BY ALL
+"""

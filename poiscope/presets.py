@@ -9,6 +9,7 @@ EARTH_RADIUS_KM = EARTH_DIAMETER_KM / 2.0
 
 # Search radii in km.
 PLACE_MATCH_RADIUS_KM = 0.05      # probe to place, and near-duplicate places
+NEIGHBOUR_RADIUS_KM = 0.1         # amenities that share a neighbourhood
 CONVENIENCE_RADIUS_KM = 0.2       # fuel station to convenience amenity
 RATING_RADIUS_KM = 0.5            # amenity to rating-provider place
 
