@@ -4,8 +4,11 @@ pruning of their signatures, and an exact check of the survivors.
 A document's set holds its distinct word shingles.  Two documents are linked
 when their sets have a Jaccard similarity of at least ``percent`` / 100; linked
 documents form components.  No pair list of a group of copies is ever made:
-equal sets are one node from the start, and within a band's bucket only nodes
-that are still in different components are compared.
+equal sets are one node from the start, and the nodes of a band's bucket are
+compared with one centre first.  Nodes that are still in different components
+then meet only if they share one of their rarest shingles, as all sets of the
+given similarity do: near copies that each changed too much have rare shingles
+of their own and are not compared with one another.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ from poiscope.llm.storage import saved
 HASHES = 128
 #: Hashes compared at a time; two bits of each fill one long.
 BATCH = 32
-#: Open pairs for each bucket row at which all of them are compared at once.
-OPEN_PAIRS = 256
+#: Turns in which the nodes of each bucket are compared with another centre.
+CENTRES = 2
+#: Counters that rank shingles by how rare they are, and bits that tell which documents are candidates.
+RARITY_BITS, CANDIDATE_BITS = 20, 27
 _SETS = "doc_id long, n_shingles long, digest binary, bands array<long>, s0 long, s1 long, s2 long, s3 long"
 
 
@@ -115,6 +120,55 @@ def _exact(n_words: int, percent: int):
     return run
 
 
+def _sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
+    """The id and the shingle set of each text."""
+    for batch in batches:
+        for first, data, offsets in W.pieces(batch.column(1)):
+            n = len(offsets) - 1
+            starts, ends, row = W.spans(data, offsets, W.NOT_SPACE)
+            found, at = W.shingles(W.hashes(data, starts, ends), row, n, n_words)
+            for r in range(n):
+                yield batch.column(0)[first + r].as_py(), np.unique(found[at[r]:at[r + 1]])
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
+def _rarity(n_words: int):
+    """How many sets of a task hold the shingles of each counter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for _, own in _sets(batches, n_words):
+            np.add.at(total, _slots(own), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+    return run
+
+
+def _rarest(n_words: int, percent: int, table: np.ndarray):
+    """The shingles of each set of which a set as similar as asked for must share one:
+    all but those that the two may have in common at least, in one order for all sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, own in _sets(batches, n_words):
+            order = np.lexsort((own, table[_slots(own)]))[:len(own) + (-percent * len(own)) // 100 + 1]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(order), node, np.int64)), pa.array(own[order].view(np.int64))],
+                                             names=["node", "shingle"])
+    return run
+
+
+def _candidates_only(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``nodes``.  A bitmap of a fixed
+    size, 16 MB at most, leaves most other texts out before the join."""
+    bit = lambda c: f"pmod({c}, {1 << CANDIDATE_BITS})"
+    bitmaps = nodes.groupBy(F.expr(f"{bit('node')} div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(F.expr(f"{bit('node')} % 32768")).alias("bits"))
+    held = F.expr(f"getbit(cast(conv(hex(substring(bits, cast({bit('doc_id')} % 32768 div 8 as int) + 1, 1)), 16, 10) as bigint), "
+                  f"cast({bit('doc_id')} % 8 as int)) = 1")
+    maybe = docs.withColumn("part", F.expr(f"{bit('doc_id')} div 32768")).join(F.broadcast(bitmaps), "part").where(held)
+    return maybe.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
 def _alike(similarity: float, miss: float) -> Column:
     """Join condition on two nodes x and y: set sizes that allow the similarity,
     and signatures that no batch rules out."""
@@ -159,7 +213,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
     crowded = bands.join(shared.select("key"), "key", "left_semi")
     near = saved(crowded.join(nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                                            "s0", "s1", "s2", "s3"), "node"), "buckets")
-    texts = saved(docs.join(near.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = saved(_candidates_only(docs, near.select("node").distinct())
                   .select(F.col("doc_id").alias("node"), "text"), "texts")
 
     def checked(pairs: DataFrame) -> DataFrame:
@@ -170,37 +224,29 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
     alike = _alike(similarity, miss)
     links, placed, turn = copies, near.withColumn("component", F.col("node")), 0
     while True:
-        # Buckets whose nodes are not all connected yet, and how many pairs they leave to compare.
-        parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        open_keys = (parts.groupBy("key").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same"))
-                     .withColumn("pairs", (F.col("all") * F.col("all") - F.col("same")) / 2).where("pairs > 0"))
+        # Buckets whose nodes are not all connected yet.
+        open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         left = saved(placed.join(open_keys.select("key"), "key", "left_semi"), "open")
-        pairs, rows = open_keys.agg(F.sum("pairs"), F.sum("all")).first()
-        if not pairs:
-            break
-        x = left.alias("x")
-        every = turn and (pairs <= OPEN_PAIRS * rows or not gained)
-        if every:
-            # A pair counts in the first of the buckets that it shares.
-            left = left.join(nodes.select(F.col("doc_id").alias("node"), "bands"), "node")
-            x, y = left.alias("x"), left.alias("y")
-            before = [F.slice(f"{side}.bands", 1, F.array_position(f"{side}.bands", F.col(f"{side}.key")).cast("int") - 1)
-                      for side in "xy"]
-            found = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & alike
-                           & ~F.arrays_overlap(*before))
-            new = checked(found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-        else:
-            # One centre for each bucket, another one each turn; its nodes are checked against that.
-            centre = left.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key", F.lit(turn))).alias("node"))
-            y = left.join(centre, ["key", "node"], "left_semi").alias("y")
-            found = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & alike)
-            new = checked(found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-        links, gained, turn = links.unionByName(new), not new.isEmpty(), turn + 1
-        if every:
+        if turn == CENTRES or left.isEmpty():
             break
-        if gained:
-            placed = near.join(components(links.select("a", "b")), "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
+        # One centre for each bucket, another one each turn; its nodes are checked against that.
+        centre = left.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key", F.lit(turn))).alias("node"))
+        x, y = left.alias("x"), left.join(centre, ["key", "node"], "left_semi").alias("y")
+        found = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & alike)
+        new = checked(found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+        links, turn = links.unionByName(new), turn + 1
+        placed = near.join(components(links.select("a", "b")), "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+    if not left.isEmpty():
+        rest = left.drop("key").distinct()
+        whole = saved(texts.join(rest.select("node"), "node", "left_semi"), "open-texts")
+        table = np.zeros(1 << RARITY_BITS, np.int64)
+        for slot, n in whole.mapInArrow(_rarity(n_words), "slot long, n long").groupBy("slot").agg(F.sum("n")).toLocalIterator():
+            table[slot] = n
+        rare = saved(whole.mapInArrow(_rarest(n_words, percent, table), "node long, shingle long").join(rest, "node"), "rare")
+        pairs = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+                                     & (F.col("x.component") != F.col("y.component")) & alike)
+        links = links.unionByName(checked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
     found = components(links)
     return (sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
