@@ -16,11 +16,9 @@ from poiscope.llm.storage import saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; rows that repeat an id and text are judged alike."""
-    row = F.xxhash64("doc_id", "text")
-    found = judged(docs.select("doc_id", "text", row.alias("row")), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    bad = found.where(~F.col("kept")).select("row").distinct()
-    return docs.join(bad, row == bad["row"], "left_anti")
+    """Documents that pass the quality rules.  The text stays beside its counts, so no join brings it back."""
+    found = judged(docs.withColumn("whole_text", F.col("text")), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return found.where("kept").select(*(F.col("whole_text").alias("text") if c == "text" else c for c in docs.columns))
 
 
 def new_lines_only(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
