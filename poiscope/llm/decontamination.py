@@ -102,10 +102,12 @@ def _search(shared, text_at: int, window: int):
                 raw = data.tobytes()
                 texts = [plain(raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
                 joined, starts = b"\n".join(texts), np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
+                spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+                before = np.searchsorted(spaces, starts)
                 own_hits, own_items = defaultdict(set), defaultdict(set)
                 for at, p, owners in _occurrences(sets, joined):
                     row = int(np.searchsorted(starts, at, "right")) - 1
-                    word = joined.count(b" ", starts[row], at)
+                    word = int(np.searchsorted(spaces, at) - before[row])
                     own_hits[row].update(range(word, word + p.count(b" ") - 1))
                     own_items[row] |= owners
                 counts += [t.count(b" ") - 1 for t in texts]
