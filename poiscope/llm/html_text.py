@@ -26,7 +26,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Words of a class, id or role that mark a part as something else than the article.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|masthead|nav\w*|newsletter|notice|"
-                    r"pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+                    r"pagination|popup|promo\w*|related|repl(?:y|ies)|(?<![a-z][_-])share|(?:social|post|article|entry|page)[_-]share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: Words before or after such a word by which a name says that an element has the part, not that it is the part.
 _HAS = re.compile(r"(?:^|[_-])(?:has|have|with|without|no)[_-]|[_-](?:enabled|disabled|open|closed|collapsed)$", re.I)
 #: Names of the element that holds the article.
@@ -37,9 +37,11 @@ _CELLS = {"td", "th", "tr", "tbody", "thead", "tfoot"}
 #: Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {"p": _BLOCKS | {"li", "dt", "dd"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "td": _CELLS, "th": _CELLS,
             "tr": _CELLS - {"td", "th"}, "tbody": {"tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "head": _BLOCKS | INLINE | {"body"}}
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Markup.  A tag that is not closed ends at the next one, and quotes count only after "=", so no tag is searched for twice.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)>?|<[!?][^<>]*+>?", re.S)
 _NAME = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _ARTICLE = re.compile(r"<article[\s>]", re.I)
+_HEADING = re.compile("h[1-6]$")
 _RAW = {"script", "style", "textarea", "template", "noscript", "iframe"}
 WINDOW = 3
 
@@ -63,11 +65,12 @@ def _end_before(name: str, inside: list[str]) -> None:
 
 
 def blocks(page: str) -> list[tuple[str, int]]:
-    """Text blocks in page order, each with how many of its characters are links."""
+    """Text blocks in page order, each with how many of its characters are links.
+    Links in headings and within an article element are text like any other."""
     out: list[tuple[str, int]] = []
     text: list[str] = []
     linked = at = 0
-    link = False
+    link = heading = False
     inside: list[str] = []  # open elements
     hidden = 0  # how many are open with the outermost one that holds no article text, 0 outside of those
     articles = len(_ARTICLE.findall(page))
@@ -76,7 +79,7 @@ def blocks(page: str) -> list[tuple[str, int]]:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            out.append((whole, linked))
+            out.append((whole, 0 if heading or "article" in inside else linked))
         text.clear()
         linked = 0
 
@@ -107,6 +110,7 @@ def blocks(page: str) -> list[tuple[str, int]]:
                 text.append(" ")
             if name not in INLINE:
                 close()
+                heading = not m[1] and bool(_HEADING.match(name))
         if m[1] or name in VOID or m[3].endswith("/"):
             continue
         if name in _RAW:
@@ -116,7 +120,8 @@ def blocks(page: str) -> list[tuple[str, int]]:
             continue
         if hidden and (name == "main" or name == "article" and articles == 1) and not is_marked(m[3]):
             hidden = 0  # what is around the article is no aside
-        aside = not hidden and (name in ASIDE or name not in ("html", "body", "article", "main") and is_marked(m[3]))
+        own_header = name == "header" and "article" in inside and not is_marked(m[3])  # holds the article's title
+        aside = not hidden and (name in ASIDE and not own_header or name not in ("html", "body", "article", "main") and is_marked(m[3]))
         if name not in INLINE or aside or hidden and name == inside[hidden - 1]:
             inside.append(name)
         if aside:
@@ -133,8 +138,8 @@ def between_surge_and_dive(found: list[tuple[str, int]], window: int = WINDOW, s
     sums = [sum(lengths[max(0, i - window + 1):i + window]) for i in range(len(lengths))]
     level = share * sorted(sums)[len(sums) // 2] if sums else 0
     dense = [i for i, s in enumerate(sums) if s >= level and lengths[i]]
-    if not dense:
-        return []
+    if not dense:  # all that is left are links: they are the text
+        return [text for text, _ in found]
     first, last = dense[0], dense[-1]
     while first and lengths[first - 1]:
         first -= 1

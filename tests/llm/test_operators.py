@@ -7,7 +7,9 @@ import base64
 import hashlib
 import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -212,3 +214,36 @@ def test_empty_tables(spark, docs):
                    decontamination.benchmark_hits(none, benchmark), quality_rules.judged(none, labels), language_id.identified(none, none),
                    language_model.scored(none, none)):
         assert result.collect() == []
+
+
+def test_page_text_keeps_all_of_the_article():
+    text = html_text.main_text
+    assert text("<h1><a href=x>Title</a></h1><p>Long enough to be an article.</p>") == "Title\n\nLong enough to be an article."
+    assert text("<article><ul><li><a>One item</a></li><li><a>Two</a></li></ul></article>") == "One item\n\nTwo"
+    assert text("<p class='market-share'>Shares</p><div class=post-share>Send</div><p>More</p>") == "Shares\n\nMore"
+    assert text("<header>Site</header><article><header><h1>Head</h1></header><p>Body</p></article>") == "Head\n\nBody"
+
+
+@pytest.mark.parametrize("piece", ["<b ", '<b "\'', '<b a="', "<!", "</b", "<p class=x"])
+def test_time_for_broken_markup_grows_with_its_length(piece):
+    def seconds(n):
+        begin = time.process_time()
+        html_text.main_text(piece * n)
+        return time.process_time() - begin
+
+    assert seconds(80_000) < 12 * seconds(20_000) + 0.2  # in proportion: 4, with squares: 16
+
+
+def test_time_for_repeated_passages_grows_with_their_length():
+    item = " ".join(f"word{i}" for i in range(30))
+    shared = type("Shared", (), {"value": [("1", item)]})()
+
+    def seconds(n):
+        batch = pa.RecordBatch.from_pydict({"text": [" ".join([item] * n)]})
+        begin = time.process_time()
+        found = next(decontamination._search(shared, 0, 10)(iter([batch])))
+        assert len(found.column(2)[0]) == 30 * n
+        return time.process_time() - begin
+
+    seconds(10)
+    assert seconds(4000) < 12 * seconds(1000) + 0.2
