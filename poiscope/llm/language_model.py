@@ -174,7 +174,7 @@ def _score(shared, rare_total: float, text_at: int, keep: list[int]):
                     if len(own):
                         score[own] += np.log10(model.chances(inner[:, own])[np.arange(len(own)), rank[own] % WIDTH] + 1e-30)
                 n_rare = np.concatenate(([0], np.cumsum(~known)))[at].astype(np.int32)
-                sums = [np.add.reduceat(x, at[:-1]) for x in (known.astype(np.int64), base, score)]
+                sums = [np.add.reduceat(x, at[:-1]) for x in ((count > 0).astype(np.int64), base, score)]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(first, len(at) - 1) for i in keep), pa.array(np.diff(at)), *map(pa.array, sums),
                      pa.ListArray.from_arrays(pa.array(n_rare), pa.array(tokens[~known].view(np.int64)))],
