@@ -28,8 +28,8 @@ from poiscope.llm.storage import saved
 HASHES = 128
 #: Hashes compared at a time; two bits of each fill one long.
 BATCH = 32
-#: Turns in which the nodes of each bucket are compared with another centre.
-CENTRES = 2
+#: Turns in which the nodes of each bucket are compared with one of them.
+CENTRES = 1
 #: Counters that rank shingles by how rare they are, and bits that tell which documents are candidates.
 RARITY_BITS, CANDIDATE_BITS = 20, 27
 _SETS = "doc_id long, n_shingles long, digest binary, bands array<long>, s0 long, s1 long, s2 long, s3 long"
