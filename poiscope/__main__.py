@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from poiscope import tables
-from poiscope.plans import extraction, fuel, profiling, proximity, ratings, regional
+from poiscope.plans import cities, cleaning, extraction, fuel, profiling, proximity, ratings, regional, ways
 from poiscope.session import build_session
 from poiscope.sources.writers import write_clustered_by_position
 
@@ -29,6 +29,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--text", action="store_true", help="lines are text files, not a Parquet table")
     s.add_argument("--strict", action="store_true", help="fail on the first bad line")
 
+    s = sub.add_parser("extract-ways", help="amenities drawn as outlines, placed by their corner nodes")
+    s.add_argument("--lines", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--quarantine", required=True)
+    s.add_argument("--text", action="store_true")
+
     s = sub.add_parser("ingest-file", help="one large XML map file to lines and amenity records")
     s.add_argument("--file", required=True)
     s.add_argument("--out", required=True)
@@ -57,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
         ("rate-entertainment", "entertainment places with provider ratings"),
         ("rate-fast-food", "fast food with provider ratings"),
         ("latest-versions", "latest version of every node, keyed by node_id"),
+        ("remove-duplicates", "one row for each place, and what each dropped node repeats"),
+        ("link-provider", "map nodes and the rating provider's places linked one to one"),
+        ("city-extracts", "amenity rows of every urban area, one folder each"),
     ]:
         s = sub.add_parser(name, help=help_text)
         s.add_argument("--data", required=True)
@@ -84,6 +93,9 @@ _DATASET_JOBS = {
     "rate-entertainment": ratings.rate_entertainment_job,
     "rate-fast-food": ratings.rate_fast_food_job,
     "latest-versions": profiling.latest_amenity_versions_job,
+    "remove-duplicates": cleaning.remove_duplicate_places_job,
+    "link-provider": ratings.link_places_to_provider_job,
+    "city-extracts": cities.city_extracts_job,
 }
 
 
@@ -93,6 +105,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"poiscope-{args.job}")
     if args.job == "extract":
         extraction.extract_amenities_job(spark, args.lines, args.out, args.quarantine, args.strict, args.text)
+    elif args.job == "extract-ways":
+        ways.extract_ways_job(spark, extraction.read_lines(spark, args.lines, args.text), args.out, args.quarantine)
     elif args.job == "ingest-file":
         extraction.ingest_map_file_job(spark, args.file, args.out, args.strict, args.allow_cut)
     elif args.job == "extract-documents":
