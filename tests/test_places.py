@@ -130,3 +130,14 @@ def test_ways_lie_at_the_mean_of_their_nodes(spark):
         (10, 49.2, -122.8, "parking", "Lot A", {"fee": "yes"}, 3), (11, 49.2, -123.0, "parking", None, {}, 1), (11, 49.2, -123.0, "parking", None, {}, 1)]
     bad = spark.read.parquet(out + "-bad").collect()
     assert sorted((r.line_no, r.reason) for r in bad) == [(7, "missing_nodes"), (8, "missing_timestamp"), (11, "missing_nodes"), (12, "missing_nodes")]
+
+
+def test_links_are_made_without_pairing_everything_nearby(spark, monkeypatch):
+    spots = [(i, 49.2 + i % 15 * 0.0002, -123.0 + i // 15 * 0.0002) for i in range(225)]
+    nodes = [(i, lat, lon, None, "cafe", "Bean", []) for i, lat, lon in spots]
+    places = [(i, "bean", lat + 0.00002, lon, 4.0, 1, 9, "cafe") for i, lat, lon in spots]
+    seen = []
+    monkeypatch.setattr(ratings, "closest_links", lambda pairs, *sides: seen.append(pairs.count()) or closest_links(pairs, *sides))
+    got = ratings.provider_links(spark.createDataFrame(nodes, AMENITY), spark.createDataFrame(places, RATING_PLACES)).collect()
+    assert sorted((r.node_id, r.place_id) for r in got) == [(i, i) for i in range(225)]
+    assert sum(seen) < 10 * len(spots)
