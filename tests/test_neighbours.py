@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscope.operators import cooccurrence, nearest, versions
-from poiscope.operators.spatial import without_neighbour
+from poiscope.operators.spatial import radius_join, without_neighbour
 from tests.test_spatial import brute, haversine, points
 
 PLACES = "node_id long, lat double, lon double, amenity string"
@@ -97,3 +97,11 @@ def test_versions_of_a_frequent_key_span_several_ranges(spark):
             by_key[r[0]][order(r)] = r
     want = [repr((b, a)) for own in by_key.values() for a, b in zip([own[o] for o in sorted(own)], [own[o] for o in sorted(own)][1:])]
     assert sorted(repr((tuple(r)[:4], tuple(r.previous))) for r in got) == sorted(want)
+
+
+def test_crowded_cells_are_dealt_over_all_tasks(spark):
+    points = spark.range(2000).selectExpr("49 + id % 50 * 0.01 AS lat", "-123 + id div 50 * 0.01 AS lon")
+    others = points.selectExpr("lat AS b_lat", "lon AS b_lon")
+    joined = radius_join(points, others, 0.2, right_lat="b_lat", right_lon="b_lon")
+    used = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
