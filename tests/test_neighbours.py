@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from poiscope.operators import cooccurrence, nearest, versions
 from poiscope.operators.spatial import radius_join, without_neighbour
+from poiscope.plans import access
 from tests.test_spatial import brute, haversine, points
 
 PLACES = "node_id long, lat double, lon double, amenity string"
@@ -99,6 +100,23 @@ def test_versions_of_a_frequent_key_span_several_ranges(spark):
     assert sorted(repr((tuple(r)[:4], tuple(r.previous))) for r in got) == sorted(want)
 
 
+def test_rivals_that_moved_count_once_at_their_nearest_position(spark):
+    """Stations made up for the test: one has stood still, one moved twice, one moved often."""
+    rows = [(1, 49.2, -123.0, "a")] + [(2, 49.2 + i * 0.001, -123.0, "b") for i in (3, 1, 2)]
+    rows += [(3, 49.2, -123.0 + i * 0.001, "c") for i in range(2, 9)]
+    stations = spark.createDataFrame(rows, "node_id long, lat double, lon double, name string")
+    rivals = access.station_rivals(stations)
+    want = {}
+    for n, lat, lon, _ in rows:
+        for m, rlat, rlon, _ in rows:
+            km = haversine(lat, lon, rlat, rlon)
+            if m != n and km < 1:
+                want[n, lat, lon, m] = min(km, want.get((n, lat, lon, m), 1))
+    got = rivals.collect()
+    assert len(got) == len(want)
+    assert {tuple(r)[:4]: pytest.approx(r.dist) for r in got} == want
+
+
 def test_crowded_cells_are_dealt_over_all_tasks(spark):
     points = spark.range(2000).selectExpr("49 + id % 50 * 0.01 AS lat", "-123 + id div 50 * 0.01 AS lon")
     others = points.selectExpr("lat AS b_lat", "lon AS b_lon")
