@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscope.operators import cooccurrence, nearest, versions
+from poiscope.operators.ratings import best_matches
 from poiscope.operators.spatial import radius_join, without_neighbour
 from poiscope.plans import access
+from poiscope.schema import RATING_PLACES
 from tests.test_spatial import brute, haversine, points
 
 PLACES = "node_id long, lat double, lon double, amenity string"
@@ -123,3 +125,21 @@ def test_crowded_cells_are_dealt_over_all_tasks(spark):
     joined = radius_join(points, others, 0.2, right_lat="b_lat", right_lon="b_lon")
     used = joined.select(F.spark_partition_id().alias("p")).distinct().count()
     assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_best_matches_do_not_sort_all_pairs(spark):
+    """Least priority, then distance, then id, with repeated and unranked places made up for the test."""
+    rnd = random.Random(5)
+    spot = lambda: (49.2 + rnd.random() * 0.012, -123.0 + rnd.random() * 0.012)
+    places = [(i, "Bean", *spot(), i * 0.1, rnd.choice([1, 2, None]), 9, "cafe") for i in range(60)]
+    keys = [("bean", *s) for s in {spot() for _ in range(50)}] + [("bean", 49.2 + 0.016, -123.0)]
+    got = best_matches(spark.createDataFrame(keys, "_nk string, lat double, lon double"), spark.createDataFrame(places, RATING_PLACES))
+    want = {}
+    for _, lat, lon in keys:
+        near = [(p[5] is None, p[5] or 0, haversine(lat, lon, p[2], p[3]), p[0]) for p in places
+                if haversine(lat, lon, p[2], p[3]) <= 0.5]
+        if near:
+            want[lat, lon] = min(near)[3]
+    assert {(r.lat, r.lon): r.place_id for r in got.collect()} == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "functions=[partial_min(_rank" in plan and "functions=[partial_min(dist" in plan
