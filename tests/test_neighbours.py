@@ -84,6 +84,12 @@ def test_a_dense_block_is_counted_without_its_pairs(spark):
     assert [r.n_pairs for r in cooccurrence.neighbour_counts(block, 0.1).collect()] == [n * (n - 1) // 2]
 
 
+def test_neighbours_are_counted_where_they_meet(spark):
+    """No join lists pairs of positions or cells, whose number grows with the square of the density."""
+    rows = spark.createDataFrame(placed(5, 60, ["a", "b"]), PLACES)
+    assert "Join" not in cooccurrence.neighbour_counts(rows, 0.1)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_of_a_frequent_key_span_several_ranges(spark):
     rnd = random.Random(9)
     value = lambda: rnd.choice([None, float("nan"), 1.0, 2.0, -3.0])
