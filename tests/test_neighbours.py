@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from poiscope.functions.geo import unit_xyz
 from poiscope.operators import cooccurrence, nearest, versions
 from poiscope.operators.ratings import best_matches
 from poiscope.operators.spatial import radius_join, without_neighbour
@@ -28,6 +29,16 @@ def placed(seed, n, categories):
     return rows + rows[:12] + [(9000, 10.0, 179.9999, categories[0]), (9001, 10.0, 179.9999, categories[0]), (9002, 10.0, 179.9999, categories[0])]
 
 
+def test_a_search_is_bounded_by_places_around_it(spark):
+    """Before far cells are looked at; a place with the searcher's own id is no bound."""
+    places = spark.createDataFrame([("a", 1, 49.2, -123.0), ("a", 2, 49.2, -123.0001), ("a", 3, 49.4, -122.5)],
+                                   "_category string, _pid long, _plat double, _plon double")
+    at = unit_xyz("_lat", "_lon")
+    searches = spark.createDataFrame([(1, 49.2, -123.0, "a"), (1, 49.2, -123.0, "b")], "_id long, _lat double, _lon double, _category string")
+    got = nearest._bounded(searches.select("*", *[c.alias(n) for c, n in zip(at, ("_x", "_y", "_z"))]), nearest._thinned(places)).collect()
+    assert {r._category: r._best for r in got} == {"a": pytest.approx(haversine(49.2, -123.0, 49.2, -123.0001)), "b": float("inf")}
+
+
 def known(row):
     return None not in row[1:3] and all(x == x for x in row[1:3])
 
