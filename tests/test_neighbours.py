@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from poiscope.functions.geo import unit_xyz
 from poiscope.operators import cooccurrence, nearest, versions
 from poiscope.operators.ratings import best_matches
-from poiscope.operators.spatial import radius_join, without_neighbour
+from poiscope.operators.spatial import radius_join, weighted_nearby_sums, without_neighbour
 from poiscope.plans import access
 from poiscope.schema import RATING_PLACES
 from tests.test_spatial import brute, haversine, points
@@ -160,3 +160,18 @@ def test_best_matches_do_not_sort_all_pairs(spark):
     assert {(r.lat, r.lon): r.place_id for r in got.collect()} == want
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "functions=[partial_min(_rank" in plan and "functions=[partial_min(dist" in plan
+
+
+def test_the_match_of_a_name_is_found_where_its_candidates_are(spark):
+    """Keys and places are dealt once for each join; no minimum over the pairs is shuffled."""
+    keys = spark.createDataFrame([("a", 49.2, -123.0)], "_nk string, lat double, lon double")
+    plan = best_matches(keys, spark.createDataFrame([], RATING_PLACES))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_a_dense_block_is_summed_without_its_pairs(spark):
+    """Their 900 million pairs would take minutes."""
+    n = 30_000
+    block = spark.range(n).select((F.lit(49.2) + F.rand(1) * 0.0004).alias("lat"), (F.lit(-123.0) + F.rand(2) * 0.0006).alias("lon"))
+    sums = weighted_nearby_sums(block, block.withColumn("_w", F.lit(2)), 0.2, sum_col="s")
+    assert sums.groupBy("s").count().collect() == [(2 * n, n)]
