@@ -65,7 +65,7 @@ class _Runs:
 
 
 def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Of every line with a word: its row, number and hash, and from ``least`` words on the
+    """Of every line with a word: its row, doc_id, number and hash, and from ``least`` words on the
     hashes of its halves.  One changed word leaves a half of two alike lines equal."""
     for batch in batches:
         for first, data, offsets in W.pieces(batch.column(1)):
@@ -88,11 +88,11 @@ def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
                 half, tag = size // 2, size.astype(np.uint64) * np.uint64(4)
                 halves += [runs.between(b, b + half) + tag, runs.between(b + m - (size - 1 - half), b + m) + tag + np.uint64(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row[keep] + first)), pa.array(number[keep].astype(np.int32)),
+                [*(batch.column(c).take(pa.array(row[keep] + first)) for c in (0, 2)), pa.array(number[keep].astype(np.int32)),
                  pa.array(W.mixed(whole ^ W.mixed(n.astype(np.uint64))).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(4 * long))).astype(np.int32)),
                                           pa.array(W.mixed(np.stack(halves, axis=1).reshape(-1)).view(np.int64)))],
-                names=["row", "number", "line", "halves"])
+                names=["row", "doc_id", "number", "line", "halves"])
 
 
 #: What a key is made from: the whole line, the line without a word, or that with the word's place.
@@ -147,11 +147,12 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """
     least = least_words
     keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    lines = saved(keyed.select("__row", "text").distinct().mapInArrow(
-        lambda batches: _lines(batches, least), "row long, number int, line long, halves array<long>"), "lines")
-    ids = keyed.select(F.col("__row").alias("row"), "doc_id").distinct()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # A repeated row gives the same lines again, which is cheaper than to shuffle all texts for the distinct ones.
+    lines = saved(keyed.select("__row", "text", "doc_id").mapInArrow(
+        lambda batches: _lines(batches, least), f"row long, doc_id {id_type}, number int, line long, halves array<long>"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "number")
-    first = saved(lines.drop("halves").join(ids, "row").groupBy("line").agg(F.min(place).alias("at"), F.count("*").alias("n")), "first")
+    first = saved(lines.groupBy("line").agg(F.min(place).alias("at"), F.count("*").alias("n")), "first")
 
     halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
@@ -175,7 +176,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     gone = (lines.select("row", "number", "line").join(
         first.where("n > 1").select("line", "at").join(alike.withColumn("alike", F.lit(True)), "line", "full"), "line")
         .where("alike or at.row <> row or at.number <> number"))
-    gone = gone.groupBy(F.col("row").alias("__row")).agg(F.collect_list("number").alias("__gone"))
+    gone = gone.groupBy(F.col("row").alias("__row")).agg(F.collect_set("number").alias("__gone"))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("__gone", i))
     return keyed.join(gone, "__row", "left").select(
         *(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(f"`{c}`")

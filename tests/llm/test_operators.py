@@ -54,6 +54,18 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r.doc_id: r.n_shingles for r in got if r.doc_id is not None} == {i: len(s) for i, s in rows}
 
 
+def test_lines_are_read_without_a_shuffle_of_texts(docs, monkeypatch):
+    plans = {}
+
+    def saved(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(line_dedup, "saved", saved)
+    line_dedup.without_repeated_lines(docs)
+    assert "MapInArrow" in plans["lines"] and "Exchange" not in plans["lines"]
+
+
 def test_lines_equal_a_scan_of_all_earlier_lines(docs):
     source = sorted({(r.doc_id, r.text) for r in docs.where("doc_id is not null and text is not null").collect()})
     before, want = [], {}
