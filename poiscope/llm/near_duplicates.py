@@ -1,5 +1,6 @@
 """Near-duplicate documents: banded MinHash candidates, sequential Bayesian
-pruning of their signatures, and an exact check of the survivors.
+pruning of their signatures, a bound from parities, and an exact check of the
+survivors.
 
 A document's set holds its distinct word shingles.  Two documents are linked
 when their sets have a Jaccard similarity of at least ``percent`` / 100; linked
@@ -32,7 +33,10 @@ BATCH = 32
 CENTRES = 1
 #: Counters that rank shingles by how rare they are, and bits that tell which documents are candidates.
 RARITY_BITS, CANDIDATE_BITS = 20, 27
-_SETS = "doc_id long, n_shingles long, digest binary, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+#: Longs whose bits tell for each part of the shingles whether a set holds an odd number of them.
+PARITIES = [f"p{i}" for i in range(8)]
+_SETS = ("doc_id long, n_shingles long, digest binary, bands array<long>, s0 long, s1 long, s2 long, s3 long, "
+         + ", ".join(f"{p} long" for p in PARITIES))
 
 
 def band_rows(similarity: float, miss: float = 1e-5) -> int:
@@ -67,10 +71,11 @@ def _signatures(n_words: int, rows: int):
                 starts, ends, row = W.spans(data, offsets, W.NOT_SPACE)
                 found, at = W.shingles(W.hashes(data, starts, ends), row, n, n_words)
                 full = np.flatnonzero(np.diff(at))
-                sizes, digests = np.zeros(n, np.int64), [None] * n
+                sizes, digests, odd = np.zeros(n, np.int64), [None] * n, np.zeros((n, 64 * len(PARITIES)), np.uint8)
                 for r in full:
                     own = np.unique(found[at[r]:at[r + 1]])
                     sizes[r] = len(own)
+                    odd[r] = np.bincount((own & np.uint64(odd.shape[1] - 1)).astype(np.int64), minlength=odd.shape[1]) & 1
                     digests[r] = own.sum().tobytes() + np.bitwise_xor.reduce(W.mixed(own)).tobytes()
                 least = np.zeros((HASHES, len(full)), np.uint64)
                 for k in range(HASHES if len(full) else 0):
@@ -85,12 +90,13 @@ def _signatures(n_words: int, rows: int):
                 sketches = np.zeros((4, n), np.uint64)
                 for k in range(HASHES):
                     sketches[k // BATCH, full] |= two[k] << np.uint64(2 * (k % BATCH))
+                parities = np.packbits(odd, axis=1).view(np.int64)
                 ends_of = np.concatenate(([0], np.cumsum(np.where(np.diff(at) > 0, bands, 0)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), pa.array(sizes), pa.array(digests, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends_of), pa.array(keys.reshape(-1).view(np.int64))),
-                     *(pa.array(s.view(np.int64)) for s in sketches)],
-                    names=["doc_id", "n_shingles", "digest", "bands", "s0", "s1", "s2", "s3"])
+                     *(pa.array(s.view(np.int64)) for s in sketches), *(pa.array(p) for p in np.ascontiguousarray(parities.T))],
+                    names=["doc_id", "n_shingles", "digest", "bands", "s0", "s1", "s2", "s3", *PARITIES])
     return run
 
 
@@ -180,6 +186,13 @@ def _alike(similarity: float, miss: float) -> Column:
     return ok
 
 
+def _few_differences(percent: int) -> Column:
+    """Join condition on two nodes x and y: each odd difference of their parities is a shingle
+    that only one of them holds, and similar sets have few of those.  It leaves out no similar pair."""
+    odd = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITIES), F.lit(0))
+    return odd * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+
+
 def _mismatches(i: int) -> Column:
     differ = F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))
     return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555)))
@@ -216,6 +229,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
     texts = saved(_candidates_only(docs, near.select("node").distinct())
                   .select(F.col("doc_id").alias("node"), "text"), "texts")
 
+    few = _few_differences(percent)
+    parities = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), *PARITIES)
+
     def checked(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
@@ -233,7 +249,11 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
         centre = left.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key", F.lit(turn))).alias("node"))
         x, y = left.alias("x"), left.join(centre, ["key", "node"], "left_semi").alias("y")
         found = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & alike)
-        new = checked(found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+        pairs = found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        # Parities are joined to the pairs alone; in the buckets every node would bring them many times.
+        pairs = (pairs.join(parities.alias("x"), F.col("a") == F.col("x.node"))
+                 .join(parities.alias("y"), (F.col("b") == F.col("y.node")) & few).select("a", "b").distinct())
+        new = checked(pairs)
         links, turn = links.unionByName(new), turn + 1
         placed = near.join(components(links.select("a", "b")), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
@@ -243,9 +263,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, miss:
         table = np.zeros(1 << RARITY_BITS, np.int64)
         for slot, n in whole.mapInArrow(_rarity(n_words), "slot long, n long").groupBy("slot").agg(F.sum("n")).toLocalIterator():
             table[slot] = n
-        rare = saved(whole.mapInArrow(_rarest(n_words, percent, table), "node long, shingle long").join(rest, "node"), "rare")
+        every = saved(whole.mapInArrow(_rarest(n_words, percent, table), "node long, shingle long")
+                      .join(rest.select("node", "component"), "node"), "rare")
+        # Most of the rarest shingles are in one set only and meet no other.
+        met = every.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rare = saved(every.drop("component").join(met, "shingle", "left_semi")
+                     .join(rest.join(parities, ["node", "size"]).distinct(), "node"), "shared-rare")
         pairs = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-                                     & (F.col("x.component") != F.col("y.component")) & alike)
+                                     & (F.col("x.component") != F.col("y.component")) & few & alike)
         links = links.unionByName(checked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
     found = components(links)
     return (sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

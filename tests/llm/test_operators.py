@@ -54,6 +54,17 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r.doc_id: r.n_shingles for r in got if r.doc_id is not None} == {i: len(s) for i, s in rows}
 
 
+def test_parities_leave_out_most_pairs_that_are_not_alike_and_no_other(spark):
+    words = [f"w{i}" for i in range(300)]
+    changed = lambda n: " ".join(f"new{i}" if i % 15 == 7 and i < 15 * n else w for i, w in enumerate(words))
+    texts = spark.createDataFrame([(n, changed(n)) for n in range(21)], "doc_id long, text string")
+    sets = texts.mapInArrow(near_duplicates._signatures(3, 5), near_duplicates._SETS).withColumnRenamed("n_shingles", "size")
+    pairs = sets.where("doc_id = 0").alias("x").join(sets.alias("y"), near_duplicates._few_differences(85))
+    found = {r[0] for r in pairs.select("y.doc_id").collect()}
+    alike = {n for n in range(21) if 100 * (298 - 3 * n) >= 85 * (298 + 3 * n)}
+    assert alike <= found <= alike | {max(alike) + 1, max(alike) + 2}
+
+
 def test_lines_are_read_without_a_shuffle_of_texts(docs, monkeypatch):
     plans = {}
 
